@@ -6,7 +6,7 @@ code generation; none calls back into Python.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A letter or a decimal digit, in any script.
@@ -128,45 +128,42 @@ def phrase_key(c: str | Column) -> Column:
     return F.array_join(joined, "")
 
 
-def phrase_keys(c: str | Column, max_pieces: Column) -> Column:
-    """Every phrase key of up to ``max_pieces`` pieces found in the text, at valid word boundaries.
+def phrase_keys(df: DataFrame, text: str, max_pieces: int, keep: list[str]) -> DataFrame:
+    """(keep..., key) for every phrase key of 1 to ``max_pieces`` pieces found in ``text``.
 
-    A run may not start with a non-letter piece glued to a letter or digit before it,
-    nor end with one glued to a letter or digit after it.
+    A run may not start with a non-letter piece glued to a letter or digit before
+    it, nor end with one glued to a letter or digit after it. The piece arrays are
+    materialised in their own projection so every lookup into them is O(1).
     """
-    toks, gaps = pieces(c)
-    n = F.size(toks)
-    # Piece i (1-based) as it appears after piece i-1 inside a key.
-    glued = F.transform(
-        toks, lambda t, i: F.when(F.element_at(gaps, i + 1) != "", F.concat(F.lit(" "), t)).otherwise(t)
-    )
-    alnum = F.transform(toks, lambda t: t.rlike(f"^[{ALNUM}]"))
-
-    def attached(i: Column) -> Column:
-        # Piece i (1-based) touches piece i-1 with no white space in between.
-        return F.element_at(gaps, i) == ""
-
-    starts = F.sequence(F.lit(1), F.greatest(n, F.lit(1)))
-
-    def keys_from(i: Column) -> Column:
-        lens = F.sequence(F.lit(1), F.least(max_pieces, n - i + 1))
-        first_ok = F.element_at(alnum, i) | (i == 1) | ~attached(i) | ~F.element_at(alnum, F.greatest(i - 1, F.lit(1)))
-
-        def key_of(k: Column) -> Column:
-            j = i + k - 1
-            last_ok = (
-                F.element_at(alnum, j)
-                | (j == n)
-                | ~attached(F.least(j + 1, n))
-                | ~F.element_at(alnum, F.least(j + 1, n))
-            )
-            text = F.concat(F.element_at(toks, i), F.array_join(F.slice(glued, i + 1, k - 1), ""))
-            return F.when(first_ok & last_ok, text)
-
-        return F.transform(lens, key_of)
-
-    nested = F.transform(starts, lambda i: F.when(n > 0, keys_from(i)).otherwise(F.array()))
-    return F.filter(F.flatten(nested), lambda x: x.isNotNull())
+    toks, gaps = pieces(text)
+    arrays = df.select(*keep, toks.alias("_t"), gaps.alias("_g")).select(
+        *keep, "_t", "_g",
+        F.transform("_t", lambda t, i: F.when(F.element_at("_g", i + 1) != "", F.concat(F.lit(" "), t)).otherwise(t)).alias("_j"),
+        F.transform("_t", lambda t: t.rlike(f"^[{ALNUM}]")).alias("_a"),
+    ).withColumn("_n", F.size("_t"))
+    t, g, j, a, n = (F.col(c) for c in ("_t", "_g", "_j", "_a", "_n"))
+
+    def glued_before(i: Column) -> Column:
+        # Piece i (1-based) touches piece i-1, and both cannot be split there.
+        return (i > 1) & (F.element_at(g, F.greatest(i, F.lit(1))) == "")
+
+    def key_maker(k: int):
+        def key_at(i: Column) -> Column:
+            last = i + (k - 1)
+            start_ok = F.element_at(a, i) | ~glued_before(i) | ~F.element_at(a, F.greatest(i - 1, F.lit(1)))
+            nxt = F.least(last + 1, n)
+            end_ok = F.element_at(a, last) | (last == n) | ~glued_before(last + 1) | ~F.element_at(a, nxt)
+            body = F.concat(F.element_at(t, i), F.array_join(F.slice(j, i + 1, F.lit(k - 1)), "")) if k > 1 else F.element_at(t, i)
+            return F.when(start_ok & end_ok, body)
+
+        return key_at
+
+    per_len = []
+    for k in range(1, max_pieces + 1):
+        starts = F.when(n >= k, F.sequence(F.lit(1), n - (k - 1))).otherwise(F.array().cast("array<int>"))
+        per_len.append(F.transform(starts, key_maker(k)))
+    keys = F.filter(F.flatten(F.array(*per_len)), lambda x: x.isNotNull())
+    return arrays.select(*keep, F.explode(keys).alias("key"))
 
 
 def verdict_value(c: str | Column) -> Column:
