@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curatio import schemas
 from curatio.functions.text import verdict_value
-from curatio.plans import literature, sheet
+from curatio.plans import duck, literature, sheet
 from curatio.session import checkpoint_dir, new_run_dir
 from curatio.sources.tables import table_path
 from curatio.streaming.tables import read_latest, run_available, upsert
@@ -209,3 +209,28 @@ def row_rules(raw: DataFrame) -> DataFrame:
         F.when(~marked & complete & ~any_bad & ~ints[2].isin(1, 2), F.lit("column_side")),
     )
     return raw.select("src_row", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("rule"))
+
+
+# --- reference SQL (DuckDB): the final tables equal these batch results ------------
+
+RATINGS_CURRENT_STREAM_SQL = literature.LATEST_RATINGS_SQL
+HITS_POOL_STREAM_SQL = literature.POOLED_HITS_SQL
+SCREENING_COUNTS_STREAM_SQL = literature.SCREENING_STATUS_COUNTS_SQL
+
+SHEET_ROW_RULE_STREAM_SQL = f"""
+SELECT src_row, 'marked_without_id' AS rule FROM ({sheet.MARKED_ROWS_WITHOUT_ID_SQL})
+UNION ALL SELECT src_row, 'partial_position' FROM ({sheet.PARTIAL_POSITIONS_SQL})
+UNION ALL SELECT src_row, 'reference_space' FROM ({sheet.REFERENCES_WITH_SPACE_SQL})
+UNION ALL SELECT DISTINCT src_row, 'uncastable' FROM ({sheet.UNCASTABLE_POSITIONS_SQL})
+UNION ALL SELECT src_row, 'column_side' FROM ({sheet.INVALID_COLUMN_SIDE_SQL})
+"""
+
+_V = duck.verdict("verdict")
+RATINGS_DAILY_STREAM_SQL = f"""
+SELECT rater, CAST(rated_at AS DATE) AS day,
+       count(*) FILTER (WHERE {_V}) AS n_yes,
+       count(*) FILTER (WHERE NOT {_V}) AS n_no,
+       count(*) FILTER (WHERE {_V} IS NULL) AS n_other
+FROM (SELECT DISTINCT * FROM ratings) WHERE NOT (loaded_at > rated_at + INTERVAL 7 DAY)
+GROUP BY rater, CAST(rated_at AS DATE)
+"""
