@@ -181,9 +181,13 @@ def condition_quantiles(sheet: DataFrame, accuracy: int = 10000) -> DataFrame:
     return g.select(*out)
 
 
-def audit(sheet: DataFrame, exempt: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """All sheet rules stacked as (rule, severity, src_row, group_key, detail), and the clean sheet."""
-    cs = clean(sheet)
+def audit(sheet: DataFrame, exempt: DataFrame | None = None, clean_sheet: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """All sheet rules stacked as (rule, severity, src_row, group_key, detail), and the clean sheet.
+
+    ``clean_sheet``, when given, is the already written clean form of ``sheet``; the
+    table-level rules then read it instead of cleaning the raw sheet once per rule.
+    """
+    cs = clean(sheet) if clean_sheet is None else clean_sheet
 
     def row(detail):
         return lambda df: [F.col("src_row"), F.lit(""), detail]
@@ -231,8 +235,10 @@ def sheet_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None,
 
     out_dir = out_dir or new_run_dir(spark, "sheet_audit")
     sheet = _sheet(spark, data_dir)
-    violations, cs = audit(sheet, exempt_page_columns(spark))
-    write_table(cs, os.path.join(out_dir, "clean_sheet"))
+    # The clean sheet is written once and read back, so the six table-level rules share
+    # one cleaning pass and a lost task recomputes from the written table.
+    cs = spark.read.parquet(write_table(clean(sheet), os.path.join(out_dir, "clean_sheet")))
+    violations, _ = audit(sheet, exempt_page_columns(spark), clean_sheet=cs)
     found = spark.read.parquet(write_table(violations, os.path.join(out_dir, "violations")))
     if fail_on_error:
         enforce(found)
