@@ -205,3 +205,13 @@ def test_workbook_reader_takes_named_sheet_with_row_numbers(spark):
         ("book1.ods", 2, 11, "REF/A", 1.5, "ann"),
         ("book1.ods", 4, 12, "REF/B", None, None),
     ]
+
+
+def test_workbook_reader_takes_whole_floats_into_integer_columns(spark):
+    folder = tempfile.mkdtemp(prefix="curatio-ods-")
+    # Made-up rows: spreadsheets store numbers as floats, so integer cells arrive as "3.0".
+    rows = [["src_row", "reference"], ["3.0", "REF/A"], ["4", "REF/B"], ["5.5", "REF/C"], ["1e0", "REF/D"]]
+    with open(os.path.join(folder, "book.ods"), "wb") as f:
+        f.write(_ods(rows, "actual data"))
+    got = sorted((r.reference, r.src_row) for r in read_workbook_sheet(spark, folder, "actual data", schemas.SHEET).collect())
+    assert got == [("REF/A", 3), ("REF/B", 4), ("REF/C", None), ("REF/D", 1)]
