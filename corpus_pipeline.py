@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curatio.llm import decontaminate, fingerprints, jobs, mixing, quality, sharding
-from curatio.llm.columns import word_count
+from curatio.llm.columns import whole_row, word_count
 from curatio.session import new_run_dir
 
 
@@ -19,7 +19,7 @@ def accept_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     """Documents that a classifier trained on the rated ones finds good; toxic and poor ones go."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     model = quality.train(jobs.rated_documents(docs, labels), n_grades=3)
-    return quality.grade_texts(docs, model).where(jobs.accepted()).select(*_columns(docs))
+    return quality.grade_texts(_packed(docs, "text"), model).where(jobs.accepted()).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -30,13 +30,13 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that don't repeat benchmark passages in one word of twenty or more."""
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    return decontaminate.benchmark_overlap(docs, benchmark).where(~F.col("contaminated")).select(*_columns(docs))
+    return decontaminate.benchmark_overlap(_packed(docs, "text"), benchmark).where(~F.col("contaminated")).select("document.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents in training order, once for every time that the mix of sources reads them."""
-    sized = docs.withColumn("size", word_count(F.col("text")))
-    return mixing.in_training_order(mixing.mix(sized, "size")).select(*_columns(docs))
+    sized = _packed(docs, "doc_id", "source", word_count(F.col("text")).alias("size"))
+    return mixing.in_training_order(mixing.mix(sized, "size")).select("document.*")
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -44,8 +44,9 @@ def deal_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return sharding.shard(docs, 24)
 
 
-def _columns(docs: DataFrame) -> list:
-    return [F.col(f"`{c}`") for c in docs.columns]
+def _packed(docs: DataFrame, *needed) -> DataFrame:
+    """The documents in one column, beside those that an operator needs, so that no name it adds can clash."""
+    return docs.select(whole_row(docs).alias("document"), *needed)
 
 
 STAGES = [

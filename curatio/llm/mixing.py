@@ -58,7 +58,7 @@ def _time_of(share_done: Column, drift: Column) -> Column:
 
 def mix(
     docs: DataFrame,
-    size: str,
+    size: Column | str,
     *,
     id_col: str = "doc_id",
     source_col: str = "source",
@@ -84,7 +84,7 @@ def mix(
     sized = docs.select(
         whole_row(docs).alias("doc"),
         F.col(source_col).alias("source"),
-        F.coalesce(F.col(size), F.lit(0)).cast("long").alias("size"),
+        F.coalesce(F.col(size) if isinstance(size, str) else size, F.lit(0)).cast("long").alias("size"),
         order.alias("order"),
         F.pmod(order, F.lit(BUCKETS)).alias("bucket"),
     )
