@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import decontaminate, fingerprints, line_runs, mixing, page_text, quality, sharding, url_rules
+from curatio.llm import decontaminate, fingerprints, line_runs, mixing, page_text, passages, quality, sharding, url_rules
 from curatio.llm.columns import word_count
 
 #: Hosts and path prefixes that are kept or shut out.
@@ -95,3 +95,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     pages = page_text.extract(_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def corpus_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and runs that go from every document because 100-byte strings in them stand earlier."""
+    kept = passages.remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
