@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import decontaminate, fingerprints, line_runs, mixing, page_text, passages, quality, sharding, url_rules
+from curatio.llm import decontaminate, fingerprints, line_runs, mixing, neighbours, page_text, passages, quality, sharding, url_rules
 from curatio.llm.columns import word_count
 
 #: Hosts and path prefixes that are kept or shut out.
@@ -101,3 +101,8 @@ def corpus_without_repeated_passages(spark: SparkSession, data_dir: str) -> Data
     """Bytes and runs that go from every document because 100-byte strings in them stand earlier."""
     kept = passages.remove_repeated_passages(_table(spark, data_dir, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, id_col="vec_id", vector_col="embedding")
