@@ -72,7 +72,9 @@ def _suggestions(keep: int):
             points = _unpacked(members.field("packed"))
             a, b, d = [], [], []
             for start, end in zip(bounds[:-1], bounds[1:], strict=True):
-                x, n = points[start:end], end - start
+                # A neighbour in both directions comes twice.
+                own = start + np.unique(ids[start:end], return_index=True)[1]
+                x, n = points[own], len(own)
                 if n < 2:
                     continue
                 square = (x * x).sum(1)
@@ -80,9 +82,9 @@ def _suggestions(keep: int):
                 np.fill_diagonal(far, np.inf)
                 near = np.argpartition(far, min(keep, n - 1) - 1, axis=1)[:, :keep]
                 dist = np.take_along_axis(far, near, 1)
-                row, col = np.nonzero(dist < worst[start:end, None])
-                a.append(ids[start + row])
-                b.append(ids[start + near[row, col]])
+                row, col = np.nonzero(dist < worst[own, None])
+                a.append(ids[own[row]])
+                b.append(ids[own[near[row, col]]])
                 d.append(dist[row, col])
             if a:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b, d)], ["a", "b", "d"])
@@ -95,7 +97,8 @@ def _improved(links: DataFrame | None, groups: DataFrame, keep: int) -> DataFram
     members = groups.groupBy("key").agg(F.collect_list(F.struct("id", "packed", "worst")).alias("members")).select("members")
     found = members.mapInArrow(_suggestions(keep), "a long, b long, d float")
     every = links.unionByName(found) if links else found
-    return _top(every.groupBy("a", "b").agg(F.min("d").alias("d")), "a", LINKS, "d", "b").checkpoint()
+    # Dealt by node once, for both the grouping and the ranking.
+    return _top(every.repartition("a").groupBy("a", "b").agg(F.min("d").alias("d")), "a", LINKS, "d", "b").checkpoint()
 
 
 def neighbour_graph(nodes: DataFrame) -> DataFrame:
@@ -121,7 +124,7 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     links = _improved(None, groups, LINKS)
     for _ in range(ROUNDS):
         back = _top(links, "b", LINKS, "d", "a")
-        around = links.select(F.col("a").alias("key"), F.col("b").alias("id")).union(back.select("b", "a")).distinct()
+        around = links.select(F.col("a").alias("key"), F.col("b").alias("id")).union(back.select("b", "a"))
         worst = links.groupBy(F.col("a").alias("id")).agg(F.max("d").alias("most"), F.count("*").alias("n"))
         known = nodes.join(worst, "id", "left").select("id", "packed", F.when(F.col("n") >= LINKS, F.col("most")).otherwise(float("inf")).cast("float").alias("worst"))
         links = _improved(links, around.join(known, "id"), SUGGEST)
@@ -135,7 +138,8 @@ def _distances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         near, owner = lists.flatten(), np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy())
         apart = _unpacked(near.field("packed")) - _unpacked(batch["asked"])[owner]
         yield pa.RecordBatch.from_arrays(
-            [batch["query"].take(pa.array(owner)), near.field("id"), pa.array((apart * apart).sum(1))], ["query", "node", "d"])
+            [batch["query"].take(pa.array(owner)), batch["asked"].take(pa.array(owner)), near.field("id"), pa.array((apart * apart).sum(1))],
+            ["query", "asked", "node", "d"])
 
 
 def walk(graph: DataFrame, nodes: DataFrame, starts: DataFrame) -> DataFrame:
@@ -146,12 +150,13 @@ def walk(graph: DataFrame, nodes: DataFrame, starts: DataFrame) -> DataFrame:
     packed = nodes.select(F.col("id").alias("b"), "packed")
     lists = graph.join(packed, "b").groupBy(F.col("a").alias("node")).agg(F.collect_list(F.struct(F.col("b").alias("id"), "packed")).alias("near")).checkpoint()
     asked = nodes.select(F.col("id").alias("query"), F.col("packed").alias("asked"))
-    view = starts.select("query", F.col("query").alias("node"), F.lit(0.0).cast("float").alias("d"), F.lit(False).alias("seen")).checkpoint()
+    view = starts.join(asked, "query").select(
+        "query", "asked", F.col("query").alias("node"), F.lit(0.0).cast("float").alias("d"), F.lit(False).alias("seen")).checkpoint()
     for _ in range(STEPS):
-        fresh = view.where(~F.col("seen")).select("query", "node").join(lists, "node").join(asked, "query").select("query", "asked", "near")
-        found = fresh.mapInArrow(_distances, "query long, node long, d float").distinct().withColumn("seen", F.lit(False))
-        every = view.withColumn("seen", F.lit(True)).unionByName(found).groupBy("query", "node").agg(F.min("d").alias("d"), F.max("seen").alias("seen"))
-        view = _top(every, "query", VIEW, "d", "node").checkpoint()
+        fresh = view.where(~F.col("seen")).select("query", "asked", "node").join(lists, "node").select("query", "asked", "near")
+        found = fresh.mapInArrow(_distances, "query long, asked binary, node long, d float").withColumn("seen", F.lit(False))
+        every = view.withColumn("seen", F.lit(True)).unionByName(found).repartition("query")
+        view = _top(every.groupBy("query", "asked", "node").agg(F.min("d").alias("d"), F.max("seen").alias("seen")), "query", VIEW, "d", "node").checkpoint()
         if view.where(~F.col("seen")).isEmpty():
             break
     return view.select("query", "node", "d")
