@@ -18,8 +18,8 @@ from curatio.functions.text import all_present, is_blank
 from curatio.operators import groups, joins
 from curatio.operators.rules import ERROR, has_errors
 from curatio.plans import duck
-from curatio.plans.reconcile import BASELINE_TABLE_CONFLICTS_SQL, table_conflicts, with_table_code
-from curatio.plans.sheet import CLEAN_SHEET_SQL, clean
+from curatio.plans.reconcile import BASELINE_TABLE_CONFLICTS_SQL, findings, table_conflicts, with_table_code
+from curatio.plans.sheet import CLEAN_SHEET_SQL, audit, clean, exempt_page_columns
 from curatio.session import new_run_dir
 from curatio.sources.csv import write_worklist
 from curatio.sources.tables import read_table, write_table
@@ -164,27 +164,33 @@ def table_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def missing_codes_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The code worklist, exported as one CSV only when the catalog's error gates pass."""
+    """The code worklist in printed order, exported as one CSV only when no error-severity rule fires.
+
+    The catalog's own rules are checked first; the sheet, baseline and comment rules
+    only run while nothing has failed.
+    """
     out_dir = out_dir or new_run_dir(spark, "missing_codes_worklist")
-    manual = read_table(spark, data_dir, "manual_codes")
-    gates = spark.read.parquet(
-        write_table(catalog_gates(read_table(spark, data_dir, "baseline"), manual), os.path.join(out_dir, "violations"))
+    raw, baseline, manual, comments = (read_table(spark, data_dir, t) for t in ("sheet", "baseline", "manual_codes", "comments"))
+    gates = spark.read.parquet(write_table(catalog_gates(baseline, manual), os.path.join(out_dir, "violations")))
+    worklist = missing_codes(_catalog(spark, data_dir), manual).orderBy(*KEY)
+    passed = (
+        not has_errors(gates)
+        and comment_repeats(comments).isEmpty()
+        and not has_errors(findings(raw, baseline))
+        and not has_errors(audit(raw, exempt_page_columns(spark))[0])
     )
-    worklist = missing_codes(_catalog(spark, data_dir), manual)
-    if not has_errors(gates):
+    if passed:
         write_worklist(worklist, os.path.join(out_dir, "missing_table_codes"), KEY)
     return worklist
 
 
 def missing_comments_worklist(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The comment worklist, exported as one CSV only when the comments sheet has no repeated table."""
+    """The comment worklist in printed order, exported as one CSV, with the comments sheet's repeated tables beside it."""
     out_dir = out_dir or new_run_dir(spark, "missing_comments_worklist")
     comments = read_table(spark, data_dir, "comments")
-    repeats = comment_repeats(comments)
-    write_table(repeats, os.path.join(out_dir, "comment_key_repeats"))
-    worklist = missing_comments(_catalog(spark, data_dir), comments)
-    if spark.read.parquet(os.path.join(out_dir, "comment_key_repeats")).isEmpty():
-        write_worklist(worklist, os.path.join(out_dir, "missing_table_comments"), KEY)
+    write_table(comment_repeats(comments), os.path.join(out_dir, "comment_key_repeats"))
+    worklist = missing_comments(_catalog(spark, data_dir), comments).orderBy(*KEY)
+    write_worklist(worklist, os.path.join(out_dir, "missing_table_comments"), KEY)
     return worklist
 
 

@@ -8,6 +8,8 @@ bibliography, and which identifiers belong to one publication.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,8 @@ from curatio.functions.text import ascii_lower, blank_to_null, strip_ws
 from curatio.operators import graph, groups
 from curatio.operators.rules import enforce
 from curatio.plans import duck
-from curatio.sources.tables import read_table
+from curatio.session import new_run_dir
+from curatio.sources.tables import read_table, write_table
 
 IDENTIFIERS = ["reference_code", "pmid", "doi"]
 # A citation code: two year digits, author letters, optionally '/' and more author letters, then anything.
@@ -131,9 +134,13 @@ def clusters(crosswalk: DataFrame) -> DataFrame:
 # --- jobs ------------------------------------------------------------------------
 
 
-def crosswalk_audit(spark: SparkSession, data_dir: str, fail_on_error: bool = False) -> DataFrame:
-    """Repeated identifiers; optionally fail when any exists."""
+def crosswalk_audit(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, fail_on_error: bool = False
+) -> DataFrame:
+    """Write all rows sharing a DOI and return the repeated identifiers; optionally fail when any exists."""
+    out_dir = out_dir or new_run_dir(spark, "crosswalk_audit")
     cw = read_table(spark, data_dir, "crosswalk")
+    write_table(doi_duplicate_rows(cw), os.path.join(out_dir, "doi_duplicate_rows"))
     out = identifier_repeats(cw)
     if fail_on_error:
         enforce(out.withColumn("severity", F.lit("error")))

@@ -235,8 +235,9 @@ def listed_term_counts_of(terms: DataFrame, hits: DataFrame, screening: DataFram
     longest = listed.agg(F.max("_n")).first()[0] or 1
     records = screening.where(F.col("status").isin("unrated", "title_only")).select("pmid")
     abstracts = hits.where(F.col("abstract").isNotNull()).select("pmid", "abstract").distinct().join(records, "pmid", "left_semi")
-    keys = phrase_keys(abstracts, "abstract", int(longest), ["pmid"]).distinct()
-    matches = keys.join(listed.select("key", "term"), "key").select("term", "pmid").distinct()
+    # The term list is kept by hand and doesn't grow with the papers, so it meets the word runs before any shuffle.
+    keys = phrase_keys(abstracts, "abstract", int(longest), ["pmid"])
+    matches = keys.join(F.broadcast(listed.select("key", "term")), "key").select("term", "pmid").distinct()
     counts = matches.groupBy("term").agg(F.count(F.lit(1)).alias("n_records"))
     return listed.select("term").join(counts, "term", "left").select("term", F.coalesce("n_records", F.lit(0)).alias("n_records"))
 

@@ -108,7 +108,7 @@ def page_gaps(clean_sheet: DataFrame) -> DataFrame:
 
 def page_gap_ranges(clean_sheet: DataFrame) -> DataFrame:
     return sequences.missing_ranges(clean_sheet, ["part"], "page").select(
-        "part", "gap_start", "gap_end", F.col("n_values").cast("int").alias("n_pages")
+        "part", "gap_start", "gap_end", F.least("n_values", F.lit(2**31 - 1)).cast("int").alias("n_pages")
     )
 
 

@@ -1,7 +1,7 @@
 """Spark session helpers and the shared work folders jobs write into.
 
 Jobs never pick a machine-local folder on a cluster. They write below the
-folder named by ``curatio.output.dir`` or, failing that, below the session's
+folder named by ``spark.curatio.output.dir`` or, failing that, below the session's
 ``spark.checkpoint.dir``. Only a local-mode session without either setting
 gets a fresh temporary folder, which is what tests and the command line use.
 """
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-OUTPUT_DIR_CONF = "curatio.output.dir"
+OUTPUT_DIR_CONF = "spark.curatio.output.dir"
 
 
 def build_session(app_name: str = "curatio", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -57,7 +57,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def output_root(spark: SparkSession) -> str:
-    """Root folder for job outputs: ``curatio.output.dir``, else a folder beside the checkpoints."""
+    """Root folder for job outputs: ``spark.curatio.output.dir``, else a folder beside the checkpoints."""
     configured = spark.conf.get(OUTPUT_DIR_CONF, None)
     if configured:
         return configured

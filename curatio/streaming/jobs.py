@@ -18,12 +18,10 @@ from curatio.functions.text import verdict_value
 from curatio.plans import duck, literature, sheet
 from curatio.session import checkpoint_dir, new_run_dir
 from curatio.sources.tables import table_path
-from curatio.streaming.tables import read_latest, run_available, upsert
+from curatio.streaming.tables import is_folder, read_latest, run_available, upsert
 
 # A judgement loaded more than this long after it was made is set aside as late.
 LATE_AFTER = "7 days"
-# How long exact repeats of a judgement are remembered, measured in load time.
-REPEAT_HORIZON = "8 days"
 
 LATEST_STATE = (
     "pmid string, stage string, rater string, verdict boolean, rated_at timestamp, "
@@ -36,10 +34,10 @@ PAPERS = "pmid string"
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Read table ``name`` of ``data_dir`` as a stream of its Parquet files."""
+    """Read table ``name`` of ``data_dir``, a folder or one file on any file system, as a stream of its Parquet files."""
     path = table_path(data_dir, name)
     reader = spark.readStream.schema(schemas.TABLES[name]).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(data_dir)
 
@@ -91,9 +89,9 @@ def ratings_daily_stream(
 ) -> DataFrame:
     """Count verdicts per rater and UTC day; late judgements go to their own table.
 
-    Exact repeats are dropped by streaming de-duplication whose state is kept
-    for ``REPEAT_HORIZON`` of load time; the per-day counts are a streaming
-    aggregation, written as a table version per micro-batch.
+    Exact repeats are dropped by streaming de-duplication without a watermark: files
+    may arrive in any order, so no judgement is ever too old to count. The per-day
+    counts are a streaming aggregation, written as a table version per micro-batch.
     """
     out_dir, state_dir = _folders(spark, "ratings_daily_stream", out_dir, state_dir)
     tz = spark.conf.get("spark.sql.session.timeZone")
@@ -106,7 +104,6 @@ def ratings_daily_stream(
     v = verdict_value("verdict")
     counted = (
         stream.where(~late)
-        .withWatermark("loaded_at", REPEAT_HORIZON)
         .dropDuplicates(["pmid", "stage", "rater", "verdict", "rated_at", "loaded_at"])
         .groupBy("rater", F.to_date(F.to_utc_timestamp("rated_at", tz)).alias("day"))
         .agg(

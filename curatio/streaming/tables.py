@@ -21,6 +21,12 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file; raises if there is neither."""
+    fs, p, _ = _fs(spark, path)
+    return fs.getFileStatus(p).isDirectory()
+
+
 def versions(spark: SparkSession, path: str) -> list[int]:
     """Complete versions of the table at ``path``, ascending."""
     fs, root, jvm = _fs(spark, path)

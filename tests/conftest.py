@@ -1,26 +1,17 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
+"""Shared fixtures: one local Spark session and the folders of test tables.
 
 The folder holding sf0.001, sf0.01, sf0.1 and odd comes from TEST_DATA_DIR.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
-import duckdb
-import numpy as np
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["sheet", "baseline", "manual_codes", "comments", "crosswalk", "hits", "ratings", "terms"]
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+from table_checks import data_root
 
 
 @pytest.fixture(scope="session")
@@ -35,7 +26,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-        .config("curatio.output.dir", os.path.join(scratch, "output"))
+        .config("spark.curatio.output.dir", os.path.join(scratch, "output"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -46,42 +37,3 @@ def spark():
 @pytest.fixture(scope="session", params=["sf0.001", "odd"])
 def data_dir(request) -> str:
     return os.path.join(data_root(), request.param)
-
-
-_CONNECTIONS: dict[str, duckdb.DuckDBPyConnection] = {}
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    """A DuckDB connection with every table of ``data_dir`` registered as a view."""
-    if data_dir not in _CONNECTIONS:
-        con = duckdb.connect()
-        con.execute("SET TimeZone='UTC'")
-        for t in TABLES:
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(data_dir, t)}.parquet')")
-        _CONNECTIONS[data_dir] = con
-    return _CONNECTIONS[data_dir]
-
-
-def norm(v):
-    """A value in a form that compares equal across Spark and DuckDB results."""
-    if v is None:
-        return None
-    if isinstance(v, float | np.floating):
-        return None if math.isnan(v) else round(float(v), 6)
-    if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
-    if isinstance(v, np.integer):
-        return int(v)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, list | tuple | np.ndarray):
-        return tuple(norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, norm(x)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(sorted((k, norm(x)) for k, x in v.asDict().items()))
-    return v
-
-
-def rows_of(df) -> list[tuple]:
-    return [tuple(norm(x) for x in r) for r in df.collect()]

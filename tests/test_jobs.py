@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root, rows_of
+from table_checks import data_root, rows_of
 from curatio import schemas
 from curatio.plans import crosswalk, literature, models, sheet
 from curatio.sources.csv import read_csv_table, read_search_exports
