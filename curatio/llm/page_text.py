@@ -62,9 +62,9 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool]] = []
         self.count: dict[str, int] = {}
-        self.furniture = self.article = 0
+        self.furniture = self.article = self.hidden = 0
         self.parts: list[str] = []
         self.linked = 0
 
@@ -89,7 +89,9 @@ class _Blocks(HTMLParser):
         if tag in ("html", "body"):
             marks = ()  # page-wide classes such as "has-sidebar" say nothing about the text
         furniture = bool(marks) or tag in _ASIDE or tag == "header" and not self.article
-        self.open.append((tag, furniture, article))
+        hidden = furniture and tag not in _BLOCK  # a script or advert in the middle of a sentence
+        self.open.append((tag, furniture, article, hidden))
+        self.hidden += hidden
         self.count[tag] = self.count.get(tag, 0) + 1
         self.furniture += furniture
         self.article += article
@@ -98,7 +100,8 @@ class _Blocks(HTMLParser):
         if not self.count.get(tag):
             return
         while True:
-            name, furniture, article = self.open.pop()
+            name, furniture, article, hidden = self.open.pop()
+            self.hidden -= hidden
             self.count[name] -= 1
             self.furniture -= furniture
             self.article -= article
@@ -111,6 +114,8 @@ class _Blocks(HTMLParser):
         self.close_to(tag)
 
     def handle_data(self, data: str) -> None:
+        if self.hidden:
+            return
         self.parts.append(data)
         if self.count.get("a"):
             self.linked += len(data)

@@ -27,7 +27,7 @@ VIRTUAL_NODES = 64
 def ring(spark: SparkSession, shards: int) -> DataFrame:
     """(cell, home): the shard whose virtual node comes first clockwise from each cell."""
     nodes = spark.range(shards * VIRTUAL_NODES).select(
-        F.pmod(F.xxhash64(F.lit("virtual node"), F.col("id")), F.lit(CELLS)).alias("cell"), (F.col("id") % shards).cast("int").alias("shard")
+        F.pmod(F.xxhash64(F.lit("virtual node"), F.col("id")), F.lit(CELLS)).alias("cell"), F.floor(F.col("id") / VIRTUAL_NODES).cast("int").alias("shard")
     ).groupBy("cell").agg(F.min("shard").alias("shard"))
     # The next node clockwise is the last one met when the cells are walked backwards.
     backwards = Window.orderBy(F.desc("cell"))
