@@ -73,9 +73,14 @@ def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rated_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Rated texts with one grade each: 0 toxic, 1 poor, 2 good."""
+    """Rated texts, no more than a fit uses, with one grade each: 0 toxic, 1 poor, 2 good.
+
+    They are chosen by id, so that only the texts of this bounded list are gathered.
+    """
     grade = F.when(F.col("toxic") == 1, 0).when(F.col("quality") == 0, 1).when(F.col("quality") == 1, 2)
-    return labels.select("doc_id", grade.alias("grade")).join(docs.select("doc_id", "text"), "doc_id").select("text", "grade")
+    rated = labels.select("doc_id", grade.alias("grade")).where("grade is not null")
+    chosen = rated.orderBy(F.xxhash64("doc_id"), "grade").limit(quality.SAMPLE)
+    return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "grade")
 
 
 def accepted(tails: str = "tails") -> Column:
