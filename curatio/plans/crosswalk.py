@@ -53,6 +53,12 @@ def doi_repeats_any_case(crosswalk: DataFrame) -> DataFrame:
     )
 
 
+def code_year(code: str, pivot: int = CENTURY_PIVOT):
+    """The year that a citation code starts with; null if the code doesn't parse."""
+    yy = F.when(F.col(code).rlike(CODE_PATTERN), F.regexp_extract(code, CODE_PATTERN, 1)).cast("int")
+    return F.when(yy >= pivot, yy + 1900).otherwise(yy + 2000)
+
+
 def decoded_codes(baseline: DataFrame, crosswalk: DataFrame, pivot: int = CENTURY_PIVOT) -> DataFrame:
     codes = baseline.select("reference").where(F.col("reference").isNotNull()).distinct()
     parses = F.col("reference").rlike(CODE_PATTERN)
@@ -60,11 +66,10 @@ def decoded_codes(baseline: DataFrame, crosswalk: DataFrame, pivot: int = CENTUR
     def part(i: int):
         return F.when(parses, F.regexp_extract("reference", CODE_PATTERN, i))
 
-    yy = part(1).cast("int")
     second = part(3)
     decoded = codes.select(
         "reference",
-        F.when(yy >= pivot, yy + 1900).otherwise(yy + 2000).alias("year"),
+        code_year("reference", pivot).alias("year"),
         part(2).alias("first_prefix"),
         F.when(second != "", second).alias("second_prefix"),
         part(4).alias("suffix"),

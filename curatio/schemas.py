@@ -58,6 +58,8 @@ RATINGS = _schema(
 
 TERMS = _schema(("term", S), ("added_by", S), ("added_at", TS))
 
+EXEMPTIONS = _schema(("kind", S), ("id", S), ("part", I), ("page", I), ("col_lr", I), ("checked_by", S))
+
 TABLES: dict[str, T.StructType] = {
     "sheet": SHEET,
     "baseline": BASELINE,
@@ -67,6 +69,7 @@ TABLES: dict[str, T.StructType] = {
     "hits": HITS,
     "ratings": RATINGS,
     "terms": TERMS,
+    "exemptions": EXEMPTIONS,
 }
 
 # Column headers of a bibliographic search export, in file order, with our column names.

@@ -10,7 +10,7 @@ import os
 import duckdb
 import numpy as np
 
-TABLES = ["sheet", "baseline", "manual_codes", "comments", "crosswalk", "hits", "ratings", "terms"]
+TABLES = ["sheet", "baseline", "manual_codes", "comments", "crosswalk", "hits", "ratings", "terms", "exemptions"]
 
 
 def data_root() -> str:
