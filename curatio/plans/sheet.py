@@ -97,8 +97,7 @@ def exempt_page_columns(spark: SparkSession) -> DataFrame:
 def table_numbering(clean_sheet: DataFrame, exempt: DataFrame | None = None) -> DataFrame:
     out = groups.dense_sequence(clean_sheet, ["part", "page", "col_lr"], "table_from_top")
     if exempt is not None:
-        # The exemption list is a hand-kept handful of page columns.
-        out = out.join(F.broadcast(exempt), ["part", "page", "col_lr"], "left_anti")
+        out = out.join(exempt, ["part", "page", "col_lr"], "left_anti")
     return out.select("part", "page", "col_lr", "lo", "hi", "n_distinct")
 
 

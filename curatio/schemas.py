@@ -79,3 +79,12 @@ EXPORT_HEADERS = [
     ("Publication Year", "publication_year"), ("Create Date", "create_date"),
     ("PMCID", "pmcid"), ("NIHMS ID", "nihms_id"), ("DOI", "doi"),
 ]
+
+# Headers of the curators' files that differ from our column names.
+SHEET_HEADERS = {
+    "col l/r": "col_lr", "table from top": "table_from_top", "entry nr": "entry_nr", "EC": "ec",
+    "K": "k_eq", "K_prime": "k_prime", "manually spellchecked": "manually_spellchecked",
+}
+
+# Sheets of the curators' workbooks, by the table they hold.
+WORKBOOK_SHEETS = {"sheet": "actual data", "manual_codes": "manually mapped table codes", "comments": "table comments"}
