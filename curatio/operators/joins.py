@@ -43,12 +43,6 @@ def not_covered(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame
     return df.join(keys, list(on), "left_anti")
 
 
-def covered_by(df: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Rows of ``df`` whose ``on`` key has a row in ``other``; a null key cell never matches."""
-    keys = other.where(all_present(on)).select(*on).distinct()
-    return df.join(keys, list(on), "left_semi")
-
-
 def deleted_keys(old: DataFrame, new: DataFrame, on: str) -> DataFrame:
     """Distinct ``on`` values of ``old`` that no row of ``new`` holds. New values are allowed."""
     return old.select(on).where(F.col(on).isNotNull()).distinct().join(
@@ -148,8 +142,3 @@ def stack(dfs: Sequence[DataFrame], input_col: str = "input_no") -> DataFrame:
         tagged = df.withColumn(input_col, F.lit(i))
         out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
     return out
-
-
-def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Sort ascending on ``keys``, nulls last."""
-    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])

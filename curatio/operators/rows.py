@@ -29,10 +29,6 @@ def drop_marked(df: DataFrame, column: str, markers: Sequence[str]) -> DataFrame
     return df.where(c.isNull() | ~c.isin(*markers))
 
 
-def is_marked(column: str, markers: Sequence[str]) -> Column:
-    return F.coalesce(F.col(column).isin(*markers), F.lit(False))
-
-
 def drop_incomplete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Drop rows with a null in any of ``columns``."""
     return df.dropna(subset=list(columns))
