@@ -5,6 +5,9 @@ thresholds cut the score into grades, with P(grade <= k) = sigmoid(threshold_k -
 From that follow the expected grade and the tail probability of reaching a grade,
 which selects documents.
 
+A word counts as much as its evidence allows: the more clearly the rated texts that
+hold it lie on one side of a threshold, the closer its weight comes to full size.
+
 The model is fitted on a bounded sample of rated texts. Scoring runs over all texts,
 each read whole.
 """
@@ -25,8 +28,10 @@ from curatio.llm.columns import restored, whole_row
 WEIGHTS = 1 << 18
 SAMPLE = 12_000
 _PASSES, _BATCH, _RATE, _SHRINK = 12, 128, 0.15, 1e-3
-#: Rated texts that must hold a word before it gets a weight.
-_LEAST_TEXTS = 20
+#: Small sets get more passes, until the weights have moved about this often.
+_STEPS = 300
+#: Evidence, as a squared z-score, at which a word counts half.
+_HALF = 12
 
 #: Everything but digits, letters and non-ASCII bytes parts words; A to Z are lower-cased.
 _WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
@@ -62,6 +67,26 @@ def _slot(feature: bytes) -> int:
     return zlib.crc32(feature) % WEIGHTS
 
 
+def _trusts(slots: list[np.ndarray], grades: np.ndarray, n_grades: int) -> np.ndarray:
+    """How much each word counts, from 0 to 1, by how clearly the texts that hold it lie above or below a threshold.
+
+    The text that speaks most for a word is left out, so no word counts on the word of one text.
+    """
+    counts, trusts = np.zeros(WEIGHTS), np.zeros(WEIGHTS)
+    for s in slots:
+        counts[s] += 1
+    for threshold in range(n_grades - 1):
+        above, holding = grades > threshold, np.zeros(WEIGHTS)
+        for s in (s for s, a in zip(slots, above) if a):
+            holding[s] += 1
+        share = above.mean() if len(above) else 0.0
+        excess = holding - share * counts
+        rest = np.maximum(np.abs(excess) - np.where(excess > 0, 1 - share, share), 0)
+        evidence = rest**2 / (np.maximum(counts - 1, 1) * max(share * (1 - share), 1e-9))
+        trusts = np.maximum(trusts, evidence**3 / (evidence**3 + _HALF**3))
+    return trusts
+
+
 @dataclass
 class OrdinalModel:
     """Shared weights and ordered thresholds, one fewer than there are grades."""
@@ -79,32 +104,32 @@ def fit(slots: list[np.ndarray], grades: np.ndarray, n_grades: int) -> OrdinalMo
     weights, squares = np.zeros(WEIGHTS), np.full(WEIGHTS, 1e-8)
     shares = np.clip(np.cumsum(np.bincount(grades, minlength=n_grades))[:-1] / max(1, len(grades)), 0.01, 0.99)
     cuts = np.log(shares / (1 - shares))
-    # A word met in few rated texts says more about those texts than about their grade.
-    common = np.bincount(np.concatenate([np.empty(0, np.int64), *slots]).astype(np.int64), minlength=WEIGHTS) >= _LEAST_TEXTS
-    slots = [s[common[s]] for s in slots]
+    trusts = _trusts(slots, grades, n_grades)
+    slots = [s[trusts[s] > 0] for s in slots]
     chance = np.random.default_rng(7)
-    for step in range(_PASSES):
+    passes = max(_PASSES, _STEPS // max(1, -(-len(slots) // _BATCH)))
+    for step in range(passes):
         order = chance.permutation(len(slots))
         for at in range(0, len(order), _BATCH):
             rows = order[at : at + _BATCH]
             flat = np.concatenate([slots[r] for r in rows])
             row = np.repeat(np.arange(len(rows)), [len(slots[r]) for r in rows])
-            score = np.bincount(row, weights[flat], minlength=len(rows))
+            score = np.bincount(row, weights[flat] * trusts[flat], minlength=len(rows))
             upto = 1 / (1 + np.exp(np.clip(score[:, None] - cuts[None, :], -50, 50)))
             upto = np.hstack([np.zeros((len(rows), 1)), upto, np.ones((len(rows), 1))])
             grade, here = grades[rows], np.arange(len(rows))
             high, low = upto[here, grade + 1], upto[here, grade]
             slope = (1 - high - low) / len(rows)
             used, inverse = np.unique(flat, return_inverse=True)
-            change = np.bincount(inverse, slope[row]) + _SHRINK * weights[used]
+            change = trusts[used] * np.bincount(inverse, slope[row]) + _SHRINK * weights[used]
             squares[used] += change**2
-            weights[used] -= _RATE * change / np.sqrt(squares[used]) / (1 + step / 4)
+            weights[used] -= _RATE * change / np.sqrt(squares[used]) / (1 + 3 * step / passes)
             width = np.maximum(high - low, 1e-6) * len(rows)
             push = np.zeros(n_grades + 1)
             np.add.at(push, grade + 1, -high * (1 - high) / width)
             np.add.at(push, grade, low * (1 - low) / width)
             cuts = np.maximum.accumulate(cuts - 0.5 * push[1:-1])
-    return OrdinalModel(weights, cuts)
+    return OrdinalModel(weights * trusts, cuts)
 
 
 def train(rated: DataFrame, *, text_col: str = "text", grade_col: str = "grade", n_grades: int, sample: int = SAMPLE) -> OrdinalModel:

@@ -152,6 +152,17 @@ def test_quality_grades_held_out_texts(spark):
     assert len(got) == 92 and all(r.tails[0] >= r.tails[1] for r in got)
 
 
+def test_quality_grades_learn_from_few_rated_texts():
+    chance = random.Random(8)
+    words = [f"w{i}" for i in range(300)]
+    marks = [["awful"], ["spam"], []]
+    make = lambda g: np.unique([quality._slot(f) for f in quality.features(" ".join(chance.choices(words, k=40) + marks[g]))])
+    grades = np.array([0] * 12 + [1] * 12 + [2] * 76)
+    model = quality.fit([make(g) for g in grades], grades, 3)
+    accepted = [(model.tails(np.array([model.weights[make(g)].sum() for _ in range(50)]))[:, 1] >= 0.5).mean() for g in range(3)]
+    assert accepted[0] < 0.1 and accepted[2] > 0.9
+
+
 def test_nearest_vectors(spark):
     chance = np.random.default_rng(2)
     x = chance.standard_normal((400, 8)).round(3)
