@@ -27,7 +27,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def corpus_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of two or more lines that stand earlier in the corpus."""
+    """Every document without the runs of two or more lines, and the single lines of over 50 words, that stand earlier in the corpus."""
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
     return line_runs.remove_repeated_lines(docs)
 

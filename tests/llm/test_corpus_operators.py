@@ -130,6 +130,13 @@ def test_repeated_line_runs(spark):
     assert got == {1: (rows[0][1], 4, 0), 2: ("x\ny", 4, 2), 3: ("", 5, 5), 4: (rows[3][1], 3, 0), 5: (None, 0, 0), 6: ("", 1, 0), 7: ("", 4, 4)}
 
 
+def test_long_repeated_lines_go_alone(spark):
+    long, short = " ".join(f"w{i}" for i in range(51)), " ".join(f"w{i}" for i in range(50))
+    rows = [(1, long), (2, f"a\n {long}\nb"), (3, long), (4, f"c\n{short}\nd"), (5, f"e\n{short}\nf"), (6, f"g\n{long}\nc\n{short}")]
+    got = {r.doc_id: (r.text, [tuple(x) for x in r.removed_runs]) for r in line_runs.remove_repeated_lines(_docs(spark, rows)).collect()}
+    assert got == {1: (long, []), 2: ("a\nb", [(1, 1)]), 3: ("", [(0, 1)]), 4: (rows[3][1], []), 5: (rows[4][1], []), 6: ("g", [(1, 3)])}
+
+
 def test_page_text():
     html = """<title>T</title><header><a href=/>Home</a></header><nav><ul><li><a>One</a></ul></nav><article><h1>A &amp; B</h1><p>First
       <b>block<p>Second<script>"</p>"</script><div class="comments"><p>Nice!</div></article><aside>Also</aside><footer>(c)</footer>"""
