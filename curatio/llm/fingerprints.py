@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from curatio.llm.columns import restored, whole_row
 from curatio.operators.graph import connected_components
 from curatio.session import checkpoint_dir
 
@@ -87,6 +88,14 @@ def close_pairs(fps: DataFrame, max_bits: int) -> DataFrame:
     return a.join(b, "cell").where((F.col("a") < F.col("b")) & near).select("a", "b").distinct()
 
 
+def _linked_groups(fps: DataFrame, max_bits: int) -> DataFrame:
+    """``fps``, one row per fingerprint fp, with its group: the smallest fingerprint reachable over links."""
+    links = close_pairs(fps.select("fp"), max_bits).checkpoint()
+    linked = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
+    groups = connected_components(linked, links).withColumnsRenamed({"node": "fp", "component": "group"})
+    return fps.join(groups, "fp", "left").withColumn("group", F.coalesce("group", "fp"))
+
+
 def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """One row per document: its id, fingerprint and component_id, the smallest id reachable over links.
 
@@ -97,17 +106,24 @@ def near_copies(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     checkpoint_dir(docs.sparkSession)
     marked = docs.select(F.col(id_col), fingerprint(F.col(text_col), shingle).alias("fingerprint")).checkpoint()
     firsts = marked.groupBy(F.col("fingerprint").alias("fp")).agg(F.min(id_col).alias("first"))
-    links = close_pairs(firsts.select("fp"), max_bits).checkpoint()
-    linked = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
-    groups = connected_components(linked, links).withColumnsRenamed({"node": "fp", "component": "group"})
-    grouped = firsts.join(groups, "fp", "left").withColumn("group", F.coalesce("group", "fp"))
+    grouped = _linked_groups(firsts, max_bits)
     smallest = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
     labels = grouped.join(smallest, "group").select("fp", "component_id")
     return marked.join(labels, F.col("fingerprint") == F.col("fp")).drop("fp")
 
 
 def keep_one_per_group(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", shingle: int = 3, max_bits: int = 2) -> DataFrame:
-    """The document with the smallest id of each group of near-copies, with all its columns."""
-    found = near_copies(docs, id_col=id_col, text_col=text_col, shingle=shingle, max_bits=max_bits)
-    kept = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("kept_id")).distinct()
-    return docs.join(kept, F.col(id_col).eqNullSafe(F.col("kept_id")), "left_semi").dropDuplicates([id_col])
+    """The document with the smallest id of each group of near-copies, with all its columns.
+
+    Ids may be null or repeated: groups are made of texts, and exactly one row of each
+    stays. Null ids come last; among equal ids a hash of the text decides.
+    """
+    checkpoint_dir(docs.sparkSession)
+    columns, own_id, text = docs.columns, F.col(id_col), F.col(text_col)
+    # Two hashes of id and text name a row; rows that agree in both are copies, of which any may stay.
+    names = [F.xxhash64(F.lit(n), own_id.isNull(), own_id, text.isNull(), text).alias(c) for n, c in ((1, "a"), (2, "b"))]
+    marked = docs.select(own_id.alias("id"), *names, fingerprint(text, shingle).alias("fp"))
+    firsts = marked.groupBy("fp").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "a", "b")).alias("first")).checkpoint()
+    kept = _linked_groups(firsts, max_bits).groupBy("group").agg(F.min("first").alias("first")).select("first.a", "first.b")
+    rows = docs.select(whole_row(docs).alias("doc"), *names).join(kept, ["a", "b"], "left_semi").dropDuplicates(["a", "b"])
+    return restored(rows, "doc", columns)

@@ -89,6 +89,13 @@ def test_near_copies(spark, texts):
     assert 203 not in kept and 3 in kept and len(kept) == len(set(kept))
 
 
+def test_one_row_stays_of_each_group_whatever_its_id(spark):
+    texts = [" ".join(f"{w}{n}" for n in range(30)) for w in ("ash", "birch", "cedar", "elm", "fir")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (7, texts[3]), (None, texts[3]), (9, texts[4]), (8, texts[4])]
+    kept = [(r.doc_id, r.text) for r in fingerprints.keep_one_per_group(_docs(spark, rows)).collect()]
+    assert sorted(kept, key=lambda r: r[1]) == [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4])]
+
+
 def test_mix_meets_targets_without_reading_a_text_too_often(spark):
     rows = [(i, s, 1 + i % 7) for s, n in (("a", 900), ("b", 300), ("c", 60), (None, 200)) for i in range(n)]
     docs = spark.createDataFrame([(n, s, z) for n, (_, s, z) in enumerate(rows)], "doc_id long, source string, size int").withColumn("target", F.lit("x"))
