@@ -40,8 +40,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def deal_to_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents with their shard, 0 to 23, and their slot in it."""
-    return sharding.shard(docs, 24)
+    """The documents with their shard, 0 to 23, and their slot in it; slots follow the order in which the documents were written."""
+    name = F.col("_metadata.file_name")
+    # Part numbers have five digits or more, so names alone don't sort.
+    file = F.struct(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long").alias("part"), name.alias("name"))
+    return sharding.shard(docs, 24, order=(file, F.col("_metadata.row_index")))
 
 
 def _packed(docs: DataFrame, *needed) -> DataFrame:

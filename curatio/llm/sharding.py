@@ -8,12 +8,12 @@ differ by one at most, so shard sizes do too, and only overflowing documents lea
 their home shard.
 
 The ring has a fixed number of cells. All decisions are made on the counts per
-cell, a table of at most that many rows; documents are shuffled once, by cell.
+cell, a table of at most that many rows; documents are shuffled once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from curatio.llm.columns import restored, whole_row
@@ -89,19 +89,33 @@ def stretches(counts: DataFrame, shards: int) -> DataFrame:
         "base", F.sum(length).over(Window.partitionBy("shard").orderBy("cell", "from_rank")) - length)
 
 
-def shard(docs: DataFrame, shards: int, *, id_col: str = "doc_id") -> DataFrame:
+def shard(docs: DataFrame, shards: int, *, id_col: str = "doc_id", order: tuple[Column, Column] | None = None) -> DataFrame:
     """Add shard (0 to shards - 1) and slot (gapless from 0 within the shard) to every row.
 
     Shard sizes differ by one row at most. Null ids share one place on the ring and
     overflow from there like others. Repeated rows are dealt separately. With fewer
     rows than shards some shards stay empty; an empty table stays empty.
+
+    With ``order`` the slots of each shard follow it: a chunk of the table and a place in
+    the chunk, which together name a row. Rows are numbered chunk by chunk, so no task
+    has to sort a whole shard. Without it slots follow the ring.
     """
     columns = docs.columns
+    placed = [] if order is None else [order[0].alias("chunk"), order[1].alias("place")]
     key = F.xxhash64(F.lit("document"), F.col(id_col))
     cell = F.pmod(key, F.lit(CELLS))
     counts = docs.select(cell.alias("cell")).groupBy("cell").agg(F.count("*").alias("n"))
-    ranked = docs.select(whole_row(docs).alias("doc"), cell.alias("cell"), key.alias("key")).withColumn(
-        "rank", F.row_number().over(Window.partitionBy("cell").orderBy("key")) - 1)
+    carried = placed or [whole_row(docs).alias("doc")]
+    ranked = docs.select(*carried, cell.alias("cell"), key.alias("key")).withColumn(
+        "rank", F.row_number().over(Window.partitionBy("cell").orderBy("key", *(["chunk", "place"] if placed else []))) - 1)
     plan = F.broadcast(stretches(counts, shards).withColumnRenamed("cell", "plan_cell"))
     dealt = ranked.join(plan, (F.col("cell") == F.col("plan_cell")) & (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("to_rank")))
-    return restored(dealt, "doc", columns, "shard", (F.col("base") + F.col("rank") - F.col("from_rank")).alias("slot"))
+    if not placed:
+        return restored(dealt, "doc", columns, "shard", (F.col("base") + F.col("rank") - F.col("from_rank")).alias("slot"))
+    earlier = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy("shard", "chunk").agg(F.count("*").alias("n")).select(
+        "shard", "chunk", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
+    nth = F.row_number().over(Window.partitionBy("shard", "chunk").orderBy("place")) - 1
+    slots = dealt.select("shard", "chunk", "place", nth.alias("nth")).join(starts, ["shard", "chunk"]).select(
+        "chunk", "place", "shard", (F.col("start") + F.col("nth")).alias("slot"))
+    return restored(docs.select(whole_row(docs).alias("doc"), *placed).join(slots, ["chunk", "place"]), "doc", columns, "shard", "slot")

@@ -10,6 +10,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from curatio.llm import decontaminate, fingerprints, line_runs, mixing, neighbours, page_text, passages, quality, sharding, url_rules
 
 #: Extra columns with the names that operators use or add.
@@ -121,6 +122,27 @@ def test_shards_are_even_and_few_rows_move(spark):
     assert sum(home[r.doc_id] != r.shard for r in small) < 0.35 * 3003
 
 
+def test_slots_follow_the_written_training_order(spark, tmp_path):
+    docs = spark.range(1500).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.concat(F.lit("s"), F.col("id") % 3).alias("source"))
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    order = [r.doc_id for r in mixed.collect()]
+    mixed.write.option("maxRecordsPerFile", 100).parquet(f"{tmp_path}/mixed")
+    got = corpus_pipeline.deal_to_shards(spark, spark.read.parquet(f"{tmp_path}/mixed"), "").collect()
+    assert len(got) == len(order) > 1500
+    home = {}
+    for r in got:
+        home.setdefault(r.shard, {})[r.slot] = r.doc_id
+    assert len(home) == 24
+    places = {}
+    for n, i in enumerate(order):
+        places.setdefault(i, []).append(n)
+    for slots in home.values():
+        assert sorted(slots) == list(range(len(slots)))
+        at = -1
+        for slot in sorted(slots):
+            at = next(n for n in places[slots[slot]] if n > at)
+
+
 def test_url_rules_match_a_plain_search(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/es/", "block"), ("a.net", "/", "allow")]
     hosts = ["com", "example.com", "WWW.example.com", "x.www.example.com", "example.community", "net", "b.net", "a.net", "xa.net", "com.net", ""]
