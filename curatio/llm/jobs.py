@@ -6,10 +6,12 @@ Every job takes (spark, data_dir), where ``data_dir`` holds the tables as
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from curatio.llm import decontaminate, fingerprints, line_runs, mixing, neighbours, page_text, passages, quality, sharding, url_rules
+from curatio.llm import bpe, decontaminate, fingerprints, line_runs, mixing, neighbours, page_text, passages, quality, sharding, url_rules
 from curatio.llm.columns import word_count
 
 #: Hosts and path prefixes that are kept or shut out.
@@ -111,3 +113,15 @@ def corpus_without_repeated_passages(spark: SparkSession, data_dir: str) -> Data
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return neighbours.nearest(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, id_col="vec_id", vector_col="embedding")
+
+
+def document_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Number of tokens of every document, digests of its ids and of the text that they decode to.
+
+    ``vocabulary`` is the path of a byte-level BPE file; without one, byte_bpe_50k.json in the folder that TOKENIZER_DIR names.
+    """
+    vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    ids = _table(spark, data_dir, "documents").select("doc_id", bpe.encode(spark, "text", vocabulary).alias("ids"))
+    return ids.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(spark, "ids", vocabulary), 256).alias("decoded_sha256"))
