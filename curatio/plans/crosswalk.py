@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from curatio.functions.text import ascii_lower, blank_to_null, strip_ws
-from curatio.operators import graph, groups
+from curatio.operators import graph, groups, slips
 from curatio.operators.rules import enforce
 from curatio.plans import duck
 from curatio.session import new_run_dir
@@ -92,6 +92,16 @@ def unresolved(sheet: DataFrame, crosswalk: DataFrame) -> DataFrame:
     return used.join(known, "reference", "left_anti")
 
 
+def typing_slips(sheet: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """Citation codes, and DOIs in any case, that one inserted, deleted or replaced character makes equal, with their rows."""
+    codes = sheet.select("reference").union(crosswalk.select("reference_code")).toDF("value").select(F.lit("reference_code").alias("kind"), "value")
+    dois = crosswalk.select(F.lit("doi").alias("kind"), normalized_doi().alias("value"))
+    values = codes.union(dois).where(F.col("value").isNotNull()).groupBy("kind", "value").agg(F.count(F.lit(1)).alias("n"))
+    pairs = slips.one_edit_apart(values.select("kind", "value"), "kind", "value")
+    a, b = (values.select("kind", F.col("value").alias(f"value_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    return pairs.join(a, ["kind", "value_a"]).join(b, ["kind", "value_b"]).select("kind", "value_a", "value_b", "n_a", "n_b")
+
+
 def hits_overlap(hits: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """Search results already in the bibliography: (pmid, reference_code, matched_on) per pair of rows."""
     h = hits.select(
@@ -160,6 +170,10 @@ def crosswalk_doi_repeats_any_case(spark: SparkSession, data_dir: str) -> DataFr
     return doi_repeats_any_case(read_table(spark, data_dir, "crosswalk"))
 
 
+def identifier_typing_slips(spark: SparkSession, data_dir: str) -> DataFrame:
+    return typing_slips(read_table(spark, data_dir, "sheet"), read_table(spark, data_dir, "crosswalk"))
+
+
 def decoded_citation_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded_codes(read_table(spark, data_dir, "baseline"), read_table(spark, data_dir, "crosswalk"))
 
@@ -200,6 +214,24 @@ FROM (SELECT doi, {_NDOI} AS doi_norm FROM crosswalk) WHERE doi_norm IS NOT NULL
 GROUP BY doi_norm HAVING count(*) > 1
 """
 
+# Texts one edit apart agree before and after the place where they differ.
+_WITHOUT = "left(a.value, p::BIGINT - 1) || right(a.value, length(a.value) - p::BIGINT)"
+IDENTIFIER_TYPING_SLIPS_SQL = f"""
+WITH v AS (
+  SELECT kind, value, count(*) AS n FROM (
+    SELECT 'reference_code' AS kind, reference AS value FROM sheet
+    UNION ALL SELECT 'reference_code', reference_code FROM crosswalk
+    UNION ALL SELECT 'doi', {_NDOI} FROM crosswalk)
+  WHERE value IS NOT NULL GROUP BY ALL),
+cut AS (SELECT kind, value, p, {_WITHOUT} AS rest FROM v a, unnest(range(1, length(value) + 1)) AS u(p)),
+pairs AS (
+  SELECT a.kind, a.value AS x, b.value AS y FROM cut a JOIN cut b ON a.kind = b.kind AND a.p = b.p AND a.rest = b.rest AND a.value < b.value
+    AND length(a.value) = length(b.value)
+  UNION SELECT a.kind, least(a.value, b.value), greatest(a.value, b.value) FROM cut a JOIN v b ON a.kind = b.kind AND a.rest = b.value)
+SELECT p.kind, x AS value_a, y AS value_b, a.n AS n_a, b.n AS n_b
+FROM pairs p JOIN v a ON a.kind = p.kind AND a.value = x JOIN v b ON b.kind = p.kind AND b.value = y
+"""
+
 DECODED_CITATION_CODES_SQL = """
 WITH r AS (SELECT DISTINCT reference FROM baseline WHERE reference IS NOT NULL),
 p AS (

@@ -23,6 +23,7 @@ from curatio.functions.text import (
     verdict_value,
     word_tokens,
 )
+from curatio.operators import consensus, recapture
 from curatio.plans import duck
 from curatio.session import new_run_dir
 from curatio.sources.tables import read_table, write_table
@@ -312,6 +313,22 @@ def rater_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return agreement(latest(read_table(spark, data_dir, "ratings")))
 
 
+def screening_consensus(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Probability that each rated paper is relevant, by stage; each rater's error rates are written beside it."""
+    out_dir = out_dir or new_run_dir(spark, "screening_consensus")
+    verdicts = latest(read_table(spark, data_dir, "ratings")).where("verdict is not null").select(
+        F.col("stage").alias("group"), F.col("pmid").alias("item"), "rater", F.col("verdict").alias("yes"))
+    papers, rates = consensus.weigh(verdicts)
+    write_table(rates.withColumnRenamed("group", "stage"), os.path.join(out_dir, "rater_rates"))
+    return papers.select(F.col("item").alias("pmid"), F.col("group").alias("stage"), "n_raters", "p_yes")
+
+
+def missed_papers_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many relevant papers exist, judged by how much the searches overlap on those that were accepted."""
+    accepted = _screening(spark, data_dir).where("status = 'accepted'").select("pmid")
+    return recapture.missed(_hits(spark, data_dir).select("pmid", "search").join(accepted, "pmid", "left_semi"), "pmid", "search")
+
+
 def exclusion_term_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_ranking(_hits(spark, data_dir), _screening(spark, data_dir))
 

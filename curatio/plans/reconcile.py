@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from curatio import schemas
 from curatio.functions.text import last_token
-from curatio.operators import groups, joins, rows
+from curatio.operators import dependencies, groups, joins, rows, slips
 from curatio.operators.rules import ERROR, WARN, enforce
 from curatio.plans import duck
 from curatio.plans.sheet import CLEAN_SHEET_SQL, clean
@@ -81,6 +81,12 @@ def reentries(sheet: DataFrame, baseline: DataFrame, exceptions: DataFrame | Non
     return out.select("src_row", F.col("old_id").alias("id"))
 
 
+def near_reentries(sheet: DataFrame, baseline: DataFrame) -> DataFrame:
+    """Sheet rows without id that repeat all conditions of a baseline measurement but one: (src_row, id, column_name)."""
+    new = _measures_as_null(sheet).where(F.col("id").isNull())
+    return slips.one_column_apart(new, _measures_as_null(baseline), REENTRY_MATCH, "src_row", "id")
+
+
 def findings(sheet: DataFrame, baseline: DataFrame, exceptions: DataFrame | None = None) -> DataFrame:
     """All reconciliation findings as (rule, severity, id, src_row, column_name)."""
     null_long, null_text = F.lit(None).cast("bigint"), F.lit(None).cast("string")
@@ -155,6 +161,15 @@ def suspected_reentries(spark: SparkSession, data_dir: str) -> DataFrame:
     return reentries(*_inputs(spark, data_dir))
 
 
+def near_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which attributes of baseline measurements fix which others, with at most one row in a hundred against it."""
+    return dependencies.near_dependencies(with_table_code(read_table(spark, data_dir, "baseline")), ["table_code", *TABLE_ATTRIBUTES])
+
+
+def mistyped_reentries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return near_reentries(*_inputs(spark, data_dir))
+
+
 def baseline_reconciliation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, fail_on_error: bool = False
 ) -> DataFrame:
@@ -226,6 +241,13 @@ ON {' AND '.join(f's.{c} IS NOT DISTINCT FROM b.{c}' for c in REENTRY_MATCH)}
 WHERE s.id IS NULL OR b.id IS NULL
 """
 
+_SAME = [f"(s.{c} IS NOT DISTINCT FROM b.{c})::INT" for c in REENTRY_MATCH]
+MISTYPED_REENTRIES_SQL = f"""
+WITH b AS ({_B}), s AS ({_S})
+SELECT s.src_row, b.id, CASE {' '.join(f"WHEN {same} = 0 THEN '{c}'" for c, same in zip(REENTRY_MATCH, _SAME, strict=True))} END AS column_name
+FROM s JOIN b ON {' + '.join(_SAME)} = {len(_SAME) - 1} WHERE s.id IS NULL
+"""
+
 BASELINE_RECONCILIATION_SQL = f"""
 SELECT 'deleted_id' AS rule, 'error' AS severity, id, CAST(NULL AS BIGINT) AS src_row, CAST(NULL AS VARCHAR) AS column_name
 FROM ({DELETED_BASELINE_IDS_SQL})

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from curatio import schemas
 from curatio.functions.text import all_present, nan_to_null
-from curatio.operators import groups, rows, sequences
+from curatio.operators import groups, renumber, rows, sequences
 from curatio.operators.rules import ERROR, WARN, Rule, key_text, run_rules
 from curatio.plans import duck
 from curatio.session import new_run_dir
@@ -280,6 +280,13 @@ def entry_numbering_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return entry_numbering(clean(_sheet(spark, data_dir)))
 
 
+def entry_number_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest changed, removed or added rows that number each wrongly numbered printed table 1, 2, 3 and so on."""
+    rows = clean(_sheet(spark, data_dir))
+    wrong = entry_numbering(rows).select(*KEY)
+    return renumber.renumber(rows.select(*KEY, "src_row", "entry_nr").join(wrong, KEY, "left_semi"), KEY, "src_row", "entry_nr")
+
+
 def table_numbering_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_numbering(clean(_sheet(spark, data_dir)), exempt_page_columns(spark))
 
