@@ -26,6 +26,11 @@ def word_count(col: Column) -> Column:
     return F.coalesce(F.regexp_count(col, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def text_key(id_col: str, text_col: str) -> Column:
+    """Tells texts apart where ids are null or repeated. It sorts by id; rows with equal ids and equal texts share it."""
+    return F.struct(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+
+
 def whole_row(df: DataFrame) -> Column:
     """All columns of ``df`` as one struct."""
     return F.struct(*[df[f"`{c}`"].alias(c) for c in df.columns])

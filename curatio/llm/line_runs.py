@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from curatio.llm.columns import restored, whole_row, word_count
+from curatio.llm.columns import restored, text_key, whole_row, word_count
 
 
 def _name(*parts: Column) -> Column:
@@ -31,14 +31,14 @@ def _double(names: Column, length: int) -> Column:
 
 
 def copied_lines(docs: DataFrame, *, id_col: str, text_col: str, doublings: int, long_line: int) -> DataFrame:
-    """(id, copied): for each document the lines, from 0, in copied runs of 2 ** doublings lines or of one line over ``long_line`` words."""
+    """(id, copied): for each distinct pair of id and text the lines, from 0, in copied runs of 2 ** doublings lines or of one line over ``long_line`` words."""
     lines = F.split(F.col(text_col), "\n")
     # Words are counted only in lines with room for that many.
     is_long = lambda line: (F.length(line) > 2 * long_line) & (word_count(line) > long_line)
     names = F.transform(lines, lambda line: _name(F.trim(line)))
     alone = F.filter(F.transform(lines, lambda line, i: F.when(is_long(line), F.struct(
         i.alias("line"), F.lit(1).alias("length"), _name(F.trim(line)).alias("name")))), lambda run: run.isNotNull())
-    runs = docs.select(F.col(id_col).alias("id"), names.alias("names"), alone.alias("alone"))
+    runs = docs.select(text_key(id_col, text_col).alias("id"), names.alias("names"), alone.alias("alone"))
     for n in range(doublings):
         runs = runs.select("id", _double(F.col("names"), 1 << n).alias("names"), "alone")
     together = F.transform("names", lambda name, i: F.struct(i.alias("line"), F.lit(1 << doublings).alias("length"), name.alias("name")))
@@ -59,13 +59,12 @@ def remove_repeated_lines(docs: DataFrame, *, id_col: str = "doc_id", text_col:
     maximal runs deleted, as first line from 0 and length) are added.
 
     A null text stays null and has no lines; an empty text is one empty line. Texts
-    with fewer lines than a run lose only long lines. Rows with a null or repeated id are
-    treated as one document's, so a copied run in any of them goes from all.
+    with fewer lines than a run lose only long lines. Null ids come first. Of rows that share an
+    id, null or not, those with the same text count as one, and others follow each other in a fixed order.
     """
     columns = docs.columns
     found = copied_lines(docs, id_col=id_col, text_col=text_col, doublings=doublings, long_line=long_line)
-    joined = docs.select(whole_row(docs).alias("doc"), F.col(id_col).alias("own_id")).join(
-        found, F.col("own_id").eqNullSafe(F.col("id")), "left")
+    joined = docs.select(whole_row(docs).alias("doc"), text_key(id_col, text_col).alias("own_id")).join(found, F.col("own_id") == F.col("id"), "left")
     # Neighbouring lines make one stretch, from the first to the last of them.
     copied = F.coalesce("copied", F.array().cast("array<int>"))
     opens = F.filter(copied, lambda x, i: (i == 0) | (x - F.get(copied, i - 1) > 1))

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from curatio.llm.columns import restored, whole_row
+from curatio.llm.columns import restored, text_key, whole_row
 from curatio.session import new_run_dir
 
 #: Bytes in an anchor, and bytes of text that are hashed at a time.
@@ -175,12 +175,12 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     is replaced by kept, the remaining UTF-8 bytes; n_bytes, n_removed and n_spans (the
     maximal runs deleted) are added.
 
-    A null text counts as empty. Shorter texts stay whole. Rows with equal ids, null
-    ones too, are taken for one text: what is deleted from one goes from all.
+    A null text counts as empty. Shorter texts stay whole. Null ids come first. Of rows that share
+    an id, null or not, those with the same text count as one, and others follow each other in a fixed order.
     """
     columns = [c for c in docs.columns if c.lower() != text_col.lower()]
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    found = repeated_strings(docs.select(F.col(id_col).alias("id"), data.alias("data")), length)
+    found = repeated_strings(docs.select(text_key(id_col, text_col).alias("id"), data.alias("data")), length)
     spans = found.groupBy(F.col("id").alias("found_id")).agg(F.collect_list(F.struct("at", "n")).alias("found"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
@@ -200,7 +200,7 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
     rest = whole_row(docs.select(*[F.col(f"`{c}`") for c in columns]))
-    joined = docs.select(F.col(id_col).alias("id"), data.alias("data"), rest.alias("doc")).join(
+    joined = docs.select(text_key(id_col, text_col).alias("id"), data.alias("data"), rest.alias("doc")).join(
         spans, F.col("id").eqNullSafe(F.col("found_id")), "left")
     done = joined.select("doc", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "found").alias("cut"))
     return restored(done, "doc", columns, "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept")

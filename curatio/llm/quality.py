@@ -29,7 +29,7 @@ WEIGHTS = 1 << 18
 SAMPLE = 12_000
 _PASSES, _BATCH, _RATE, _SHRINK = 12, 128, 0.15, 1e-3
 #: Small sets get more passes, until the weights have moved about this often.
-_STEPS = 300
+_STEPS = 1000
 #: Evidence, as a squared z-score, at which a word counts half.
 _HALF = 12
 

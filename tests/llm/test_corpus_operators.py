@@ -199,6 +199,31 @@ def test_quality_grades_learn_from_few_rated_texts():
     assert accepted[0] < 0.1 and accepted[2] > 0.9
 
 
+def test_quality_grades_of_few_rated_texts_over_seeds():
+    accepted = []
+    for seed in range(6):
+        chance = random.Random(seed)
+        words = [f"w{i}" for i in range(300)]
+        marks = [["awful"], ["spam"], []]
+        make = lambda g: np.unique([quality._slot(f) for f in quality.features(" ".join(chance.choices(words, k=40) + marks[g]))])
+        grades = np.array([0] * 12 + [1] * 12 + [2] * 76)
+        model = quality.fit([make(g) for g in grades], grades, 3)
+        accepted.append([(model.tails(np.array([model.weights[make(g)].sum() for _ in range(100)]))[:, 1] >= 0.5).mean() for g in range(3)])
+    toxic, poor, good = np.mean(accepted, axis=0)
+    assert toxic < 0.05 and poor < 0.12 and good > 0.95
+
+
+def test_rows_without_or_with_repeated_ids_keep_their_own_text(spark):
+    chance = random.Random(12)
+    make = lambda n: " ".join("".join(chance.choices("abcdefgh", k=6)) for _ in range(n))
+    shared, alone, other = "\n".join(make(12) for _ in range(4)), "\n".join(make(12) for _ in range(6)), "\n".join(make(12) for _ in range(5))
+    rows = [(None, f"{shared}\n{make(5)}"), (None, f"{make(5)}\n{shared}"), (None, alone), (7, other), (7, f"{make(30)}\n{shared}"), (7, alone + "."), (None, None)]
+    kept = [bytes(r.kept).decode() for r in passages.remove_repeated_passages(_docs(spark, rows)).collect()]
+    assert sum(shared in t for t in kept) == 1 and {alone, other} <= set(kept)
+    texts = [r.text for r in line_runs.remove_repeated_lines(_docs(spark, rows)).collect()]
+    assert sum(shared in (t or "") for t in texts) == 1 and {alone, other, None} <= set(texts)
+
+
 def test_nearest_vectors(spark):
     chance = np.random.default_rng(2)
     x = chance.standard_normal((400, 8)).round(3)
