@@ -1,16 +1,20 @@
 """Extract the main text of web pages with two passes of block rules.
 
-The page is cut into blocks of running text. The first pass decides the clear cases:
-blocks inside menus, adverts, forms and the like, and blocks that are mostly links,
-are boilerplate; blocks of a marked article, and long blocks with many stop words, are
-content. Short blocks and those with few stop words stay open. In the second pass they
-take the label of the nearest decided neighbours.
+The page is cut into blocks of running text. The first pass decides the clear cases: long
+blocks are content if many of their words are common in the whole corpus, as in prose of any
+language, and boilerplate if they are mostly links. Short blocks and those with few common
+words stay open. In the second pass they take the label of the nearest decided neighbours,
+those in the same article first.
+
+Elements and class names are evidence. A marked menu, advert or form is left out, unless it
+holds most of the page's text: then the mark is about the layout and says nothing.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from collections.abc import Set
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -36,24 +40,27 @@ _FURNITURE = set(
     "popup promo promoted related replies reply search share sharing sidebar signup social sponsor sponsored subscribe "
     "toolbar widget".split()
 )
-#: Frequent function words of English, German, French and Spanish.
-_STOP = set(
-    "a and are as at be but by for from has have he in is it not of on or that the they this to was were which with you "
-    "als auf das dem den der des die ein eine er es für ich im ist mit nicht sich sie sind und von war zu "
-    "au avec ce dans de du elle en est et il la le les mais ne par pas pour que qui sur un une "
-    "al como con del el las lo los más no o para pero por se su una y".split()
-)
+#: What a start tag ends, if it is still open: elements, looked for up to the next of the containers.
+_ENDS = {
+    "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "option": ({"option"}, {"select"}),
+    "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"}), "tr": ({"tr"}, {"table"}),
+}
+#: Words of the corpus that count as common.
+COMMON = 1000
 _WORD = re.compile(r"[^\W\d_]+")
-#: Shortest text that is judged alone, the stop-word share of prose, and the link share of a menu.
+#: Shortest text that is judged alone, the share of common words in prose, and the link share of a menu.
 LONG, PROSE, LINKED = 70, 0.25, 0.4
+#: Share of a page's text from which on a mark is about the layout: if an article is inside it, and if the page has no other one.
+HOLDS_ARTICLE, HOLDS_PAGE = 0.5, 0.75
 
 
 @dataclass
 class Block:
     text: str
     linked: int
+    marks: tuple[int, ...]  # numbers of the marked elements around it that may prove to be layout
     furniture: bool
-    article: bool
+    article: int  # number of the article, 0 outside
 
 
 class _Blocks(HTMLParser):
@@ -62,49 +69,64 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, bool]] = []
+        self.open: list[tuple[str, bool, int, int, bool]] = []
         self.count: dict[str, int] = {}
-        self.furniture = self.article = self.hidden = 0
+        self.furniture = self.hidden = self.seen = 0
+        self.articles: list[int] = []
+        self.marks: list[int] = []
         self.parts: list[str] = []
         self.linked = 0
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.furniture > 0, self.article > 0))
+            self.blocks.append(Block(text, self.linked, tuple(self.marks), self.furniture > 0, self.articles[-1] if self.articles else 0))
         self.parts, self.linked = [], 0
 
+    def end_implied(self, tag: str) -> None:
+        """Close what this start tag ends by HTML's rules."""
+        ended, within = _ENDS.get(tag, (set(), set()))
+        for name in [x[0] for x in reversed(self.open)]:
+            if name == "p" and tag in _BLOCK or name in ended:
+                self.close_to(name)
+            elif name in within or not ended and name in _BLOCK:
+                return
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCK:
             self.flush()
+            self.end_implied(tag)
         elif tag == "br":
             self.parts.append(" ")
         if tag in _VOID:
             return
         if tag == "body":
             self.close_to("head")
-        article = tag in _ARTICLE
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        marks = _FURNITURE.intersection(re.split(r"[^a-z]+", named)) if named else ()
-        if tag in ("html", "body"):
-            marks = ()  # page-wide classes such as "has-sidebar" say nothing about the text
-        furniture = bool(marks) or tag in _ASIDE or tag == "header" and not self.article
-        hidden = furniture and tag not in _BLOCK  # a script or advert in the middle of a sentence
-        self.open.append((tag, furniture, article, hidden))
+        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
+        marked = tag == "form" or tag not in ("html", "body") and not _FURNITURE.isdisjoint(named)
+        furniture = tag in _ASIDE and tag != "form" or tag == "header" and not self.articles
+        hidden = (furniture or marked) and tag not in _BLOCK  # a script or advert in the middle of a sentence
+        self.seen += 1
+        article, mark = self.seen * (tag in _ARTICLE and not marked), self.seen * marked
+        self.open.append((tag, furniture, article, mark, hidden))
         self.hidden += hidden
         self.count[tag] = self.count.get(tag, 0) + 1
         self.furniture += furniture
-        self.article += article
+        self.articles += [article] * bool(article)
+        self.marks += [mark] * bool(mark)
 
     def close_to(self, tag: str) -> None:
         if not self.count.get(tag):
             return
         while True:
-            name, furniture, article, hidden = self.open.pop()
+            name, furniture, article, mark, hidden = self.open.pop()
             self.hidden -= hidden
             self.count[name] -= 1
             self.furniture -= furniture
-            self.article -= article
+            if article:
+                self.articles.pop()
+            if mark:
+                self.marks.pop()
             if name == tag:
                 return
 
@@ -129,51 +151,78 @@ def page_blocks(html: str) -> list[Block]:
     return parser.blocks
 
 
-def first_pass(block: Block) -> bool | None:
+def without_layout(blocks: list[Block]) -> list[Block]:
+    """The blocks with marks only where they single out a part of the page; a block that keeps one is furniture."""
+    size = lambda chosen: sum(len(b.text) - b.linked for b in chosen if not b.furniture)
+    whole, layout = size(blocks), set()
+    for mark in {m for b in blocks for m in b.marks}:
+        inside = [b for b in blocks if mark in b.marks]
+        # Articles are numbered in page order, so one inside the marked element has a larger number.
+        holds = any(b.article > mark for b in inside)
+        elsewhere = any(b.article and mark not in b.marks for b in blocks)
+        if holds and size(inside) > HOLDS_ARTICLE * whole or not elsewhere and size(inside) > HOLDS_PAGE * whole:
+            layout.add(mark)
+    return [replace(b, furniture=b.furniture or not layout.issuperset(b.marks)) for b in blocks]
+
+
+def first_pass(block: Block, common: Set[str]) -> bool | None:
     """True for content, False for boilerplate, None if the block cannot be judged alone."""
-    if block.furniture:
-        return False
-    if block.article:
-        return True
     if block.linked > LINKED * len(block.text):
-        return False
+        return None if block.article else False
     words = _WORD.findall(block.text.lower())
-    if len(block.text) < LONG or not words:
-        return None
-    return True if sum(w in _STOP for w in words) >= PROSE * len(words) else None
+    return True if len(block.text) >= LONG and words and sum(w in common for w in words) >= PROSE * len(words) else None
 
 
-def second_pass(labels: list[bool | None]) -> list[bool]:
-    """Give open blocks the label of the nearest decided one; content wins a tie, boilerplate without any."""
+def _nearest(labels: list[bool | None], alone: bool) -> list[bool]:
+    """Give open blocks the label of the nearest decided one; content wins a tie, and ``alone`` stands where none is decided."""
     n = len(labels)
-    before, after = [(n + 1, False)] * n, [(n + 1, False)] * n
+    before, after = [(n + 1, alone)] * n, [(n + 1, alone)] * n
     for near, order in ((before, range(n)), (after, range(n - 1, -1, -1))):
-        last = (n + 1, False)
+        last = (n + 1, alone)
         for i in order:
             last = (0, labels[i]) if labels[i] is not None else (last[0] + 1, last[1])
             near[i] = last
     return [b[1] if b[0] < a[0] else a[1] if a[0] < b[0] else a[1] or b[1] for b, a in zip(before, after, strict=True)]
 
 
-def main_text(html: str | None) -> str:
+def second_pass(labels: list[bool | None], articles: list[int]) -> list[bool]:
+    """Decide open blocks by their neighbours: in an article by those in it, else by any."""
+    labels = list(labels)
+    for article in set(articles) - {0}:
+        inside = [i for i, a in enumerate(articles) if a == article]
+        for i, label in zip(inside, _nearest([labels[i] for i in inside], True), strict=True):
+            labels[i] = label
+    return _nearest(labels, False)
+
+
+def main_text(html: str | None, common: Set[str]) -> str:
     """The page's content blocks in page order, parted by an empty line; empty for null."""
     if not html:
         return ""
-    blocks = page_blocks(html)
-    keep = second_pass([first_pass(b) for b in blocks])
+    blocks = [b for b in without_layout(page_blocks(html)) if not b.furniture]
+    keep = second_pass([first_pass(b, common) for b in blocks], [b.article for b in blocks])
     return "\n\n".join(b.text for b, k in zip(blocks, keep, strict=True) if k)
 
 
+def common_words(pages: DataFrame, html_col: str) -> frozenset[str]:
+    """The COMMON most frequent words of all pages: a list of fixed length, made of the function words of their languages."""
+    text = F.lower(F.regexp_replace(html_col, "<[^>]*>", " "))
+    words = pages.select(F.explode(F.regexp_extract_all(text, F.lit(r"\p{L}+"), F.lit(0))).alias("word"))
+    most = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(COMMON)
+    return frozenset(r["word"] for r in most.collect())
+
+
 def extract(pages: DataFrame, *, html_col: str = "html", text_col: str = "text") -> DataFrame:
     """Replace the html column by the page's main text in ``text_col``.
 
     Every row gives one row, repeated ones too. A null or empty page, and one without
-    content, has an empty text. Markup that is never closed ends with its parent.
+    content, has an empty text. Elements that are never closed end where HTML's rules end them.
     """
+    common = pages.sparkSession.sparkContext.broadcast(common_words(pages, html_col))
 
     @F.pandas_udf("string")
     def texts(pages: pd.Series) -> pd.Series:
-        return pages.map(main_text)
+        return pages.map(lambda html: main_text(html, common.value), na_action=None)
 
     columns = [c for c in pages.columns if c.lower() != html_col.lower()]
     return restored(pages.select(whole_row(pages).alias("page")), "page", columns, texts(F.col("page").getField(html_col)).alias(text_col))

@@ -166,13 +166,38 @@ def test_long_repeated_lines_go_alone(spark):
     assert got == {1: (long, []), 2: ("a\nb", [(1, 1)]), 3: ("", [(0, 1)]), 4: (rows[3][1], []), 5: (rows[4][1], []), 6: ("g", [(1, 3)])}
 
 
+COMMON = frozenset("it is the of that we have for you and was not as they в на и не он что с по è una di che e per un il con".split())
+
+
 def test_page_text():
     html = """<title>T</title><header><a href=/>Home</a></header><nav><ul><li><a>One</a></ul></nav><article><h1>A &amp; B</h1><p>First
       <b>block<p>Second<script>"</p>"</script><div class="comments"><p>Nice!</div></article><aside>Also</aside><footer>(c)</footer>"""
-    assert page_text.main_text(html) == "A & B\n\nFirst block\n\nSecond"
+    assert page_text.main_text(html, COMMON) == "A & B\n\nFirst block\n\nSecond"
     prose = "<p>It is the last of the days that we have for you and it was not as good as they were.</p>"
-    assert page_text.main_text(f"<div><a>Menu</a></div>{prose}<p>Short.</p>{prose}<div><a>Terms</a></div>").count("\n\n") == 2
-    assert page_text.main_text(None) == page_text.main_text("") == page_text.main_text("<nav>x") == ""
+    assert page_text.main_text(f"<div><a>Menu</a></div>{prose}<p>Short.</p>{prose}<div><a>Terms</a></div>", COMMON).count("\n\n") == 2
+    assert page_text.main_text(None, COMMON) == page_text.main_text("", COMMON) == page_text.main_text("<nav>x", COMMON) == ""
+
+
+@pytest.mark.parametrize("page", [
+    '<nav><a href="/">Home</a></nav><div class="layout with-sidebar"><article>{}</article></div><div class="sidebar">Latest news</div>',
+    '<article class="post related-topics">{}</article><footer>(c)</footer>',
+    '<nav><a href="/">Home</a></nav><form action="/"><input type="hidden">{}<button>Send</button></form>',
+    '<article><p class="notice">We use cookies.{}</article>',
+    '<ul class="menu"><li><a>One</a><li><a>Two</a></ul><div>{}</div><div class="ad">Buy it, for it is the best that we have.</div>',
+    '<div class="comments"><article>{}</article></div>',
+])
+def test_marked_up_pages_keep_their_text(page):
+    blocks = [
+        "Un titolo", "È una città di mare che per un viaggio e per una sosta con il treno è comoda, e che di sera è vivace.", "Sì.",
+        "Он жил на юге, и в городе не было никого, с кем он не говорил по вечерам о том, что видел на море и в горах.", "x" * 200_000]
+    assert page_text.main_text(page.format("".join(f"<p>{b}" for b in blocks)), COMMON) == "\n\n".join(blocks)
+
+
+def test_common_words_come_from_the_corpus(spark):
+    pages = _docs(spark, [(i, f"<p class=zz>Og det er en by som {i} ikke w{i} er</p>" if i % 9 else None) for i in range(40)])
+    common = page_text.common_words(pages, "text")
+    assert {"og", "det", "er", "som"} <= common and not {"zz", "p"} & common
+    assert page_text.extract(pages, html_col="text").count() == 40
 
 
 def test_quality_grades_held_out_texts(spark):
