@@ -68,7 +68,8 @@ def prefix_tree(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
         "sequence", "weight", F.coalesce("leaf", F.lit(0)).alias("leaf"), "sizes", F.posexplode("openings").alias("depth", "node")).select(
         "sequence", "weight", "leaf", "depth", "node", F.coalesce(F.get("sizes", F.col("depth") - 1), F.lit(0)).alias("size"))
 
-    named = steps.groupBy("node").agg(F.min("sequence").alias("conv_id"), F.sum("weight").alias("n_convs"))
+    # Written, so that the join below gets its own exchange of the steps: that can be split where an opening is very common.
+    named = steps.groupBy("node").agg(F.min("sequence").alias("conv_id"), F.sum("weight").alias("n_convs")).checkpoint()
     upwards = Window.partitionBy("sequence").orderBy(F.desc("depth"))
     own = F.col("conv_id") == F.col("sequence")
     steps = steps.join(named, "node").withColumn("own", own.cast("long")).select(
