@@ -29,11 +29,11 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{
 #: No word goes on from a character into white space, so texts can be cut there.
 _CUT = regex.compile(r"(?<=\S)\s")
 #: Characters that are split and checked together.
-CHUNK = 2_000_000
+CHUNK = 500_000
 #: Bytes of a word that is merged by itself.
 LONG = 200
 #: Words whose tokens a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 _NEVER = int(np.iinfo(np.int64).max)
 
 
@@ -44,6 +44,12 @@ def _letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+def _tokens(file: dict) -> tuple[dict[bytes, int], dict[str, int]]:
+    """Ids of a file's ordinary tokens by their bytes, and of its special ones by their text."""
+    byte, special = _letters(), {x["content"]: x["id"] for x in file["added_tokens"]}
+    return {bytes(byte[c] for c in name): i for name, i in file["model"]["vocab"].items() if name not in special}, special
+
+
 class Vocabulary:
     """Tokens and merges of one file, with what is needed to check guesses."""
 
@@ -53,11 +59,9 @@ class Vocabulary:
         if file["normalizer"] or split.get("type") != "ByteLevel" or split["add_prefix_space"] or model["type"] != "BPE" or model.get("ignore_merges"):
             raise ValueError("not a plain byte-level BPE vocabulary")
         raw = lambda name: bytes(byte[c] for c in name)
-        self.special = {x["content"]: x["id"] for x in file["added_tokens"]}
-        ids = {raw(name): i for name, i in model["vocab"].items() if name not in self.special}
-        self.bytes = {i: token for token, i in ids.items()} | {i: name.encode() for name, i in self.special.items()}
+        ids, self.special = _tokens(file)
         self.single = [ids[bytes([b])] for b in range(256)]
-        size = max(self.bytes) + 1
+        size = max(*ids.values(), *self.special.values()) + 1
         pairs = [tuple(m.split(" ")) if isinstance(m, str) else m for m in model["merges"]]
         parts = [(ids[raw(a)], ids[raw(b)], ids[raw(a + b)]) for a, b in pairs]
         self.merges = {(a, b): (rank, whole) for rank, (a, b, whole) in enumerate(parts)}
@@ -237,6 +241,13 @@ def _vocabulary(source: str) -> Vocabulary:
     return Vocabulary(source)
 
 
+@lru_cache(maxsize=2)
+def _bytes(source: str) -> dict[int, bytes]:
+    """What each id stands for; all that decoding needs."""
+    ids, special = _tokens(json.loads(source))
+    return {i: token for token, i in ids.items()} | {i: name.encode() for name, i in special.items()}
+
+
 def _source(spark: SparkSession, path: str):
     with open(path, encoding="utf-8") as file:
         return spark.sparkContext.broadcast(file.read())  # a vocabulary: its size doesn't grow with the data
@@ -255,7 +266,8 @@ def encode(spark: SparkSession, text: Column | str, vocabulary: str) -> Column:
             ends.append(len(values))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(values, np.int32) if values else [], pa.int32()))
 
-    return ids(text)
+    # Marked so, encoding runs once even if the ids are used several times.
+    return ids.asNondeterministic()(text)
 
 
 def decode(spark: SparkSession, ids: Column | str, vocabulary: str) -> Column:
@@ -264,7 +276,7 @@ def decode(spark: SparkSession, ids: Column | str, vocabulary: str) -> Column:
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        tokens = _vocabulary(source.value).bytes
+        tokens = _bytes(source.value)
         read = lambda one: b"".join(tokens.get(i, b"") for i in one.values.to_numpy(zero_copy_only=False).tolist()) if one.is_valid else b""
         return pa.array([read(one).decode("utf-8", "replace") for one in lists], pa.string())
 
