@@ -183,10 +183,16 @@ def nearest(rows: DataFrame, queries: Column, *, id_col: str, vector_col: str, k
     near = _top(walk(neighbour_graph(packed), packed, asking.select("query").distinct()), "query", EXACT, "d", "node")
     # A node stands for its smallest k + 1 rows, one of which may be the query itself.
     few = _top(members, "node", k + 1, "id")
-    ends = near.join(nodes.select(F.col("id").alias("query"), F.col("vector").alias("x")), "query").join(
-        nodes.select(F.col("id").alias("node"), F.col("vector").alias("y")), "node")
+    from_, to = nodes.select(F.col("id").alias("query"), F.col("vector").alias("x")), nodes.select(F.col("id").alias("node"), F.col("vector").alias("y"))
     score = F.sqrt(F.aggregate(F.zip_with("x", "y", lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda s, x: s + x))
-    answers = ends.select("query", "node", score.alias("score")).join(few, "node").select("query", "id", "score")
+    rows_of = lambda ends: ends.select("query", "node", score.alias("score")).join(few, "node").select("query", "id", "score")
+    answers = rows_of(near.join(from_, "query").join(to, "node")).checkpoint()
+    # A vector far from all others may have no links. Queries that found too little are compared with every vector.
+    full = answers.groupBy("query").count().where(F.col("count") >= min(k + 1, members.count()))
+    short = asking.select("query").distinct().join(full, "query", "left_anti")
+    if not short.isEmpty():
+        everywhere = short.join(from_, "query").crossJoin(to).withColumn("d", score)
+        answers = answers.join(short, "query", "left_anti").unionByName(rows_of(_top(everywhere, "query", k + 1, "d", "node")))
     best = _top(answers, "query", k + 1, "score", "id")
     each = asking.join(best, "query").where(F.col("query_id") != F.col("id"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "id"))

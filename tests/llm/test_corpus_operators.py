@@ -264,6 +264,16 @@ def test_nearest_vectors(spark):
     assert found >= 0.9 * 80 and {r.query_id for r in got} == set(range(0, 400, 50)) and len(got) == 80
 
 
+def test_vector_far_from_all_others_gets_its_neighbours(spark):
+    chance = np.random.default_rng(3)
+    x = np.abs(chance.standard_normal((1_500, 6))) + 1
+    x[700] = -x[700]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = neighbours.nearest(table, F.col("vec_id") == 700, id_col="vec_id", vector_col="embedding").orderBy("rank").collect()
+    far = np.sqrt(((x - x[700]) ** 2).sum(1))
+    assert [r.vec_id for r in got] == np.argsort(far, kind="stable")[1:11].tolist()
+
+
 def test_empty_tables(spark):
     none = _docs(spark, [])
     rules = spark.createDataFrame([], "host string, path string, verdict string")
