@@ -23,7 +23,7 @@ from curatio.functions.text import (
     verdict_value,
     word_tokens,
 )
-from curatio.operators import consensus, recapture
+from curatio.operators import consensus, phrases, recapture
 from curatio.plans import duck
 from curatio.session import new_run_dir
 from curatio.sources.tables import read_table, write_table
@@ -220,6 +220,15 @@ def term_ranking(hits: DataFrame, screening: DataFrame, k: int = 50) -> DataFram
     return top.select(F.row_number().over(w).cast("int").alias("rank"), F.col("token").alias("term"), "n_rejected", "n_accepted")
 
 
+def phrase_ranking(hits: DataFrame, screening: DataFrame) -> DataFrame:
+    """Phrases held by at least 1% of the rejected papers, and by three, with their count among accepted ones."""
+    labelled = screening.where(F.col("status").isin("rejected_abstract", "accepted")).select(
+        "pmid", (F.col("status") == "rejected_abstract").alias("rejected"))
+    texts = hits.where("abstract is not null").select("pmid", word_tokens("abstract").alias("words")).distinct().join(labelled, "pmid")
+    found = phrases.frequent_phrases(texts, "pmid", "words", "rejected", labelled.where("rejected").count())
+    return found.select("phrase", F.col("n_marked").alias("n_rejected"), F.col("n_other").alias("n_accepted"))
+
+
 def listed_term_counts_of(terms: DataFrame, hits: DataFrame, screening: DataFrame) -> DataFrame:
     """For each listed term, the unscreened papers whose abstracts hold it as whole words.
 
@@ -333,6 +342,11 @@ def exclusion_term_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return term_ranking(_hits(spark, data_dir), _screening(spark, data_dir))
 
 
+def exclusion_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phrases that are common in rejected abstracts; exclusion terms are often phrases."""
+    return phrase_ranking(_hits(spark, data_dir), _screening(spark, data_dir))
+
+
 def listed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return listed_term_counts_of(read_table(spark, data_dir, "terms"), _hits(spark, data_dir), _screening(spark, data_dir))
 
