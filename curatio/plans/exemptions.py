@@ -51,6 +51,34 @@ def violations_per_curator(raw: DataFrame, clean_sheet: DataFrame, exempt: DataF
     return found.groupBy("rule", "curator").agg(F.count(F.lit(1)).alias("n_violations"))
 
 
+def excused_keys(exemptions: DataFrame, raw: DataFrame) -> DataFrame:
+    """(rule, key) of everything the exemptions excuse, each once.
+
+    Kind 'reentry' excuses re-entries of a baseline id, 'page_column' the table numbering of
+    a page column, 'part' the missing pages of a part, and 'reference' marked rows without id
+    whose citation code is the exemption's id. A null names nothing.
+    """
+    def of(kind: str, rule: str, *cells: str) -> DataFrame:
+        return exemptions.where(F.col("kind") == kind).dropna(subset=list(cells)).select(F.lit(rule).alias("rule"), F.concat_ws("|", *cells).alias("key"))
+
+    codes = exemptions.where("kind = 'reference'").select(F.col("id").alias("reference"))
+    rows = raw.join(codes, "reference", "left_semi").select(F.lit("marked_without_id").alias("rule"), F.col("src_row").cast("string").alias("key"))
+    listed = of("reentry", "reentry", "id").unionByName(of("page_column", "table_numbering", *PAGE_COLUMN)).unionByName(of("part", "missing_page", "part"))
+    return listed.unionByName(rows).distinct()
+
+
+def marked(violations: DataFrame, keys: DataFrame) -> DataFrame:
+    """``violations`` with ``excused``: whether ``keys`` holds the rule together with what the violation is about."""
+    about = {"marked_without_id": "cast(src_row as string)", "table_numbering": "group_key", "missing_page": "substring_index(group_key, '|', 1)"}
+    if "id" in violations.columns:
+        about = {"reentry": "id"}
+    elif "src_row" not in violations.columns:
+        about = {}
+    key = F.coalesce(*[F.when(F.col("rule") == rule, F.expr(cell)) for rule, cell in about.items()], F.lit(None).cast("string"))
+    found = violations.withColumn("key", key).join(keys.withColumn("_listed", F.lit(True)), ["rule", "key"], "left")
+    return found.select(*violations.columns, F.col("_listed").isNotNull().alias("excused"))
+
+
 # --- jobs ------------------------------------------------------------------------
 
 
