@@ -229,8 +229,8 @@ def phrase_ranking(hits: DataFrame, screening: DataFrame) -> DataFrame:
     return found.select("phrase", F.col("n_marked").alias("n_rejected"), F.col("n_other").alias("n_accepted"))
 
 
-def listed_term_counts_of(terms: DataFrame, hits: DataFrame, screening: DataFrame) -> DataFrame:
-    """For each listed term, the unscreened papers whose abstracts hold it as whole words.
+def term_matches(terms: DataFrame, hits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct listed terms, and (term, pmid) for every paper with an abstract that holds the term as whole words.
 
     Terms and abstracts are reduced to phrase keys (see ``phrase_keys``), so the
     match is an equi-join on the key instead of a regular expression per
@@ -243,13 +243,17 @@ def listed_term_counts_of(terms: DataFrame, hits: DataFrame, screening: DataFram
         .select("term", phrase_key("term").alias("key"), F.size(pieces("term")[0]).alias("_n"))
     )
     longest = listed.agg(F.max("_n")).first()[0] or 1
-    records = screening.where(F.col("status").isin("unrated", "title_only")).select("pmid")
-    abstracts = hits.where(F.col("abstract").isNotNull()).select("pmid", "abstract").distinct().join(records, "pmid", "left_semi")
-    # The term list is kept by hand and doesn't grow with the papers, so it meets the word runs before any shuffle.
+    abstracts = hits.where(F.col("abstract").isNotNull()).select("pmid", "abstract").distinct()
     keys = phrase_keys(abstracts, "abstract", int(longest), ["pmid"])
-    matches = keys.join(F.broadcast(listed.select("key", "term")), "key").select("term", "pmid").distinct()
+    return listed.select("term"), keys.join(listed.select("key", "term"), "key").select("term", "pmid").distinct()
+
+
+def listed_term_counts_of(terms: DataFrame, hits: DataFrame, screening: DataFrame) -> DataFrame:
+    """For each listed term, the unscreened papers whose abstracts hold it as whole words."""
+    records = screening.where(F.col("status").isin("unrated", "title_only")).select("pmid")
+    listed, matches = term_matches(terms, hits.join(records, "pmid", "left_semi"))
     counts = matches.groupBy("term").agg(F.count(F.lit(1)).alias("n_records"))
-    return listed.select("term").join(counts, "term", "left").select("term", F.coalesce("n_records", F.lit(0)).alias("n_records"))
+    return listed.join(counts, "term", "left").select("term", F.coalesce("n_records", F.lit(0)).alias("n_records"))
 
 
 # --- jobs ------------------------------------------------------------------------
@@ -462,14 +466,17 @@ SELECT CAST(row_number() OVER (ORDER BY n_rejected DESC, token) AS INTEGER) AS r
 FROM c WHERE n_rejected >= 1 ORDER BY n_rejected DESC, token LIMIT 50
 """
 
+TERM_PATTERNS_SQL = f"""
+SELECT term,
+         '(^|[^{ALNUM}])' || array_to_string(list_transform(string_split_regex(term, '\\s+'),
+             lambda w: regexp_replace(w, '([^{ALNUM}])', '\\\\\\1', 'g')), '\\s+') || '([^{ALNUM}]|$)' AS pattern
+       FROM (SELECT DISTINCT lower({duck.trim_ws('term')}) AS term FROM terms) WHERE term <> ''
+"""
+
 LISTED_TERM_COUNTS_SQL = f"""
 WITH s AS ({LITERATURE_SCREENING_SQL}),
 r AS (SELECT pmid FROM s WHERE status IN ('unrated', 'title_only')),
-tm AS (SELECT DISTINCT lower({duck.trim_ws('term')}) AS term FROM terms),
-tl AS (SELECT term,
-         '(^|[^{ALNUM}])' || array_to_string(list_transform(string_split_regex(term, '\\s+'),
-             lambda w: regexp_replace(w, '([^{ALNUM}])', '\\\\\\1', 'g')), '\\s+') || '([^{ALNUM}]|$)' AS pattern
-       FROM tm WHERE term <> ''),
+tl AS ({TERM_PATTERNS_SQL}),
 a AS (SELECT DISTINCT pmid, lower(abstract) AS abstract FROM hits WHERE abstract IS NOT NULL AND pmid IN (SELECT pmid FROM r))
 SELECT tl.term, count(DISTINCT a.pmid) AS n_records
 FROM tl LEFT JOIN a ON regexp_matches(a.abstract, tl.pattern)
