@@ -8,7 +8,8 @@ shuffle instead of all hashing into one partition.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -135,10 +136,7 @@ def suspected_reentries(
     return out
 
 
-def stack(dfs: Sequence[DataFrame], input_col: str = "input_no") -> DataFrame:
-    """Union by name of ``dfs``, absent columns as null, each row tagged with its input number."""
-    out = None
-    for i, df in enumerate(dfs):
-        tagged = df.withColumn(input_col, F.lit(i))
-        out = tagged if out is None else out.unionByName(tagged, allowMissingColumns=True)
-    return out
+def stack(dfs: Mapping[str, DataFrame], name_col: str) -> DataFrame:
+    """Union by name of ``dfs``, absent columns as null, each row tagged with the name of its input in a first column."""
+    tagged = [df.select(F.lit(name).alias(name_col), "*") for name, df in dfs.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curatio.functions.text import to_int, verdict_value, word_tokens
+from curatio.operators import joins
 from curatio.operators.graph import connected_components
 from curatio.operators.sequences import missing_ranges, missing_values
 from curatio.operators.similarity import jaccard_pairs
@@ -110,3 +111,10 @@ def test_missing_values_and_ranges(spark):
     assert values == [("a", 3), ("a", 4), ("a", 6), ("a", 7), ("a", 8)]
     ranges = sorted(tuple(r)[:3] for r in missing_ranges(df, ["k"], "p").collect())
     assert ranges == [("a", 3, 4), ("a", 6, 8)]
+
+
+def test_stacked_tables_keep_their_names_and_repeats(spark):
+    a, b = spark.createDataFrame([(1, "x"), (1, "x")], "n int, only_a string"), spark.createDataFrame([(True, 2)], "only_b boolean, n int")
+    got = joins.stack({"a": a, "b": b, "none": a.limit(0)}, "source")
+    assert got.columns == ["source", "n", "only_a", "only_b"]
+    assert sorted(map(tuple, got.collect())) == [("a", 1, "x", None), ("a", 1, "x", None), ("b", 2, None, True)]
