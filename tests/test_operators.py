@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curatio.functions.text import to_int, verdict_value, word_tokens
-from curatio.operators import joins
+from curatio.operators import graph, joins
 from curatio.operators.graph import connected_components
 from curatio.operators.sequences import missing_ranges, missing_values
 from curatio.operators.similarity import jaccard_pairs
@@ -84,6 +84,13 @@ def test_connected_components_equals_union_find(spark):
     assert got == _brute_components(nodes, edges)
 
 
+def test_rounds_of_connected_components_broadcast_no_edges(spark):
+    edges = spark.range(50).selectExpr("id + 1 AS a", "id AS b")
+    found = graph._small_star(graph._large_star(edges))
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_to_int_truncates_decimal_text(spark):
     cells = ["123", "123.0", " 7 ", "-3.9", "+4", "p123", "1e3", "", None, "12.", "L", "99999999999"]
     df = spark.createDataFrame([(c,) for c in cells], "c string")
