@@ -18,6 +18,7 @@ from curatio.sources.csv import read_csv_table, read_search_exports
 from curatio.sources.tables import read_table
 from curatio.sources.workbook import read_workbook_sheet
 from curatio.streaming import jobs
+from curatio.streaming.tables import versions
 
 
 def test_profile_nulls_exact_and_distincts_close(spark, data_dir):
@@ -130,6 +131,18 @@ def test_streaming_resume_loses_and_repeats_nothing(spark):
     assert sorted(rows_of(jobs.ratings_current_stream(spark, work, out, state)), key=str) == sorted(rows_of(want), key=str)
 
 
+@pytest.mark.parametrize(("job", "table"), [
+    (jobs.ratings_daily_stream, "daily_counts"),
+])
+def test_streams_take_small_files_together(spark, job, table):
+    work = tempfile.mkdtemp(prefix="curatio-stream-")
+    for name in ("hits", "ratings"):
+        read_table(spark, os.path.join(data_root(), "odd"), name).repartition(5).write.parquet(os.path.join(work, f"{name}.parquet"))
+    out = os.path.join(work, "out")
+    job(spark, work, out, os.path.join(work, "state"))
+    assert len(versions(spark, os.path.join(out, table))) == 1
+
+
 def test_csv_reader_maps_null_tokens_and_multiline_cells(spark):
     folder = tempfile.mkdtemp(prefix="curatio-csv-")
     names = [f.name for f in schemas.SHEET.fields]
