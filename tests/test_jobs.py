@@ -133,6 +133,7 @@ def test_streaming_resume_loses_and_repeats_nothing(spark):
 
 @pytest.mark.parametrize(("job", "table"), [
     (jobs.ratings_daily_stream, "daily_counts"),
+    (jobs.ratings_current_stream, "current_verdicts"),
     (jobs.screening_counts_stream, "status_counts"),
 ])
 def test_streams_take_small_files_together(spark, job, table):
