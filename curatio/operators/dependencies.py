@@ -2,7 +2,8 @@
 
 Sets of columns are tried from small to large. A set that contains one already found for the
 same column is skipped, so only the smallest rules are listed. Rows that are equal in all
-columns are counted once and carry their number, which is what keeps each step small.
+columns are counted once and carry their number, and hashes stand for their texts, which is
+what keeps each step small.
 """
 
 from __future__ import annotations
@@ -16,19 +17,36 @@ from pyspark.sql import functions as F
 from curatio.session import checkpoint_dir
 
 
-def _exceptions(rows: DataFrame, columns: Sequence[str], pairs: list[tuple[tuple[str, ...], str]]) -> dict[int, int]:
-    """By place in ``pairs``: rows to remove so that equal values of the set's columns mean equal values of the other one."""
+#: Pairs are first counted over one in so many groups.
+PARTS = 16
+
+
+def _exceptions(rows: DataFrame, columns: Sequence[str], pairs: list[tuple[tuple[str, ...], str]], parts: int = 1) -> dict[int, int]:
+    """By place in ``pairs``: rows to remove so that equal values of the set's columns mean equal values of the other one.
+
+    ``rows`` has n and ``values``, the hashes of the columns' values. With ``parts``, only one in so many groups of
+    rows with equal values of the set is counted, which gives a lower bound.
+    """
     tried = F.array(*[
-        F.struct(F.lit(k).alias("pair"), F.array(*[F.lit(c in given) for c in columns]).alias("held"), F.lit(columns.index(fixed)).alias("at"))
+        F.struct(F.lit(k).alias("pair"), F.array(*[F.lit(columns.index(c)) for c in given]).alias("held"), F.lit(columns.index(fixed)).alias("at"))
         for k, (given, fixed) in enumerate(pairs)
     ])
-    given = F.zip_with("values", "held", lambda value, held: F.when(held, value)).alias("given")
-    values = rows.select("n", F.array(*columns).alias("values"), F.inline(tried)).select("n", "pair", given, F.get("values", F.col("at")).alias("fixed"))
-    values = values.groupBy("pair", "given", "fixed").agg(F.sum("n").alias("n"))
-    groups = values.groupBy("pair", "given").agg((F.sum("n") - F.max("n")).alias("n"))
+    held = F.transform("held", lambda i: F.get("values", i)).alias("held")
+    values = rows.select("n", "values", F.inline(tried)).select("n", "pair", held, F.get("values", F.col("at"))["x"].alias("fixed"))
+    # Two hashes together, 128 bits, so that different values are told apart.
+    values = values.select("n", "pair", F.xxhash64("held").alias("a"), F.xxhash64(F.lit(1), "held").alias("b"), "fixed")
+    values = values.where(F.pmod("a", F.lit(parts)) == 0).groupBy("pair", "a", "b", "fixed").agg(F.sum("n").alias("n"))
+    groups = values.groupBy("pair", "a", "b").agg((F.sum("n") - F.max("n")).alias("n"))
     return dict(groups.groupBy("pair").agg(F.sum("n")).collect())  # one row for each pair of a set and a column
 
 
+def _hashed(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(values, n): each distinct row of ``columns`` with two hashes for each value, and how often it occurs."""
+    rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n"))
+    value = lambda c: F.struct(F.xxhash64(F.col(c).isNull(), c).alias("x"), F.xxhash64(F.lit(1), F.col(c).isNull(), c).alias("y"))
+    return rows.select("n", F.array(*[value(c) for c in columns]).alias("values"))
+
+
 def near_dependencies(df: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:
     """(determinant, dependent, n_exceptions) for each smallest set of ``columns`` that fixes another one.
 
@@ -37,7 +55,7 @@ def near_dependencies(df: DataFrame, columns: Sequence[str], share: float = 0.01
     set's names, sorted and joined by '|'. Columns are texts, few enough to try their combinations.
     """
     checkpoint_dir(df.sparkSession)
-    rows = df.groupBy(*columns).agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    rows = _hashed(df, columns).checkpoint()
     allowed = share * (rows.agg(F.sum("n")).first()[0] or 0)
     found: list[tuple[tuple[str, ...], str, int]] = []
     for size in range(1, len(columns)):
@@ -47,6 +65,9 @@ def near_dependencies(df: DataFrame, columns: Sequence[str], share: float = 0.01
         ]
         if not open_pairs:
             break
-        exceptions = _exceptions(rows, columns, open_pairs)
+        # Most pairs have too many exceptions in a part of the groups already; only the others are counted in full.
+        least = _exceptions(rows, columns, open_pairs, PARTS)
+        open_pairs = [pair for k, pair in enumerate(open_pairs) if least.get(k, 0) <= allowed]
+        exceptions = _exceptions(rows, columns, open_pairs) if open_pairs else {}
         found += [(*pair, exceptions.get(k, 0)) for k, pair in enumerate(open_pairs) if exceptions.get(k, 0) <= allowed]
     return df.sparkSession.createDataFrame([("|".join(g), f, n) for g, f, n in found], "determinant string, dependent string, n_exceptions long")

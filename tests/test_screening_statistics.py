@@ -145,3 +145,11 @@ def test_near_dependencies_match_brute_force(spark):
                 if n <= 0.03 * len(rows) and not any(f == fixed and set(g.split("|")) <= set(given) for g, f in want):
                     want["|".join(given), fixed] = n
     assert {tuple(r[:2]): r[2] for r in dependencies.near_dependencies(df, columns, 0.03).collect()} == want and want
+
+
+def test_near_dependencies_carry_no_texts(spark):
+    long = "x" * 5_000
+    df = spark.createDataFrame([(f"{long}{n}", n % 3) for n in range(20)], "a string, b int").selectExpr("a", "CAST(b AS string) AS b")
+    hashed = dependencies._hashed(df, ["a", "b"])
+    assert "string" not in hashed.schema.simpleString() and hashed.select("values").distinct().count() == 20
+    assert [tuple(r) for r in dependencies.near_dependencies(df, ["a", "b"]).collect()] == [("a", "b", 0)]
