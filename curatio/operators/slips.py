@@ -22,22 +22,22 @@ def one_column_apart(left: DataFrame, right: DataFrame, columns: Sequence[str],
     Null equals null and nothing else. Every pair of rows is listed, repeated rows included. The search runs
     on distinct rows; where many rows are equal, their pairs are dealt over several tasks.
     """
-    whole = F.struct(*columns).alias("values")
-    rows_a, rows_b = left.select(F.col(left_id).alias("_a"), whole), right.select(F.col(right_id).alias("_b"), whole)
-    types = dict(left.select(*columns).dtypes)
+    def name(cols: Sequence[str]) -> Column:
+        """Two hashes of the values, 128 bits together, which stand for them in every shuffle."""
+        cells = [x for c in cols for x in (F.col(c).isNull(), F.col(c))]
+        return F.struct(F.xxhash64(F.lit(0), *cells).alias("x"), F.xxhash64(F.lit(1), *cells).alias("y"))
 
     def keys(rows: DataFrame) -> DataFrame:
         """Each distinct row once per column, without that column."""
-        left_out = [
-            F.struct(F.lit(c).alias("column_name"), *[(F.lit(None).cast(types[x]) if x == c else F.col("values")[x]).alias(x) for x in columns])
-            for c in columns
-        ]
-        return rows.select("values", F.explode(F.array(*left_out)).alias("others"))
+        left_out = [F.struct(F.lit(n).alias("column"), name([x for x in columns if x != c]).alias("name")) for n, c in enumerate(columns)]
+        return rows.select(*columns).distinct().select(name(columns).alias("values"), F.explode(F.array(*left_out)).alias("others"))
 
+    rows_a, rows_b = (rows.select(F.col(i).alias(new), name(columns).alias("values")) for rows, i, new in ((left, left_id, "_a"), (right, right_id, "_b")))
     sizes = rows_b.groupBy("values").agg(F.count(F.lit(1)).alias("n")).withColumn("parts", F.ceil(F.col("n") / PART_ROWS)).drop("n")
-    a, b = keys(rows_a.select("values").distinct()).alias("a"), keys(sizes.select("values")).alias("b")
+    a, b = keys(left).alias("a"), keys(right).alias("b")
     found = a.join(b, (F.col("a.others") == F.col("b.others")) & (F.col("a.values") != F.col("b.values"))).select(
-        F.col("a.values").alias("values"), F.col("b.values").alias("near"), "a.others.column_name")
+        F.col("a.values").alias("values"), F.col("b.values").alias("near"),
+        F.get(F.array(*[F.lit(c) for c in columns]), F.col("a.others.column")).alias("column_name"))
     parts = found.join(sizes.withColumnRenamed("values", "near"), "near").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     dealt = rows_b.join(sizes, "values").select(F.col("values").alias("near"), F.pmod(F.xxhash64("_b"), F.col("parts")).alias("part"), "_b")
     return rows_a.join(parts, "values").join(dealt, ["near", "part"]).select(

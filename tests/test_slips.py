@@ -39,3 +39,14 @@ def test_rows_one_column_apart_with_a_common_row(spark, monkeypatch):
     got = slips.one_column_apart(spark.createDataFrame(a, schema.format("x")), spark.createDataFrame(b, schema.format("y")), ["ref", "t", "p"], "x", "y").collect()
     differing = lambda x, y: [c for c, u, v in zip(["ref", "t", "p"], x[1:], y[1:], strict=True) if u != v]
     assert Counter(map(tuple, got)) == Counter((x[0], y[0], differing(x, y)[0]) for x in a for y in b if len(differing(x, y)) == 1)
+
+
+def test_rows_one_column_apart_meet_by_hashes(spark):
+    rows = [(1, "r", None, 2.0), (2, None, 2.0, None)]
+    a = spark.createDataFrame(rows, "x int, ref string, t double, p double")
+    b = spark.createDataFrame([(7, "r", 2.0, None), (8, "r", 5.0, 2.0), (9, "s", 2.0, None)], "y int, ref string, t double, p double")
+    found = slips.one_column_apart(a, b, ["ref", "t", "p"], "x", "y")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 8, "t"), (2, 7, "ref"), (2, 9, "ref")]
+    # Only hashes and ids are compared: the text column is no join key.
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not any("ref#" in line for line in joins)
