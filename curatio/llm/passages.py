@@ -5,13 +5,13 @@ such string is represented by its anchor, the short string in it whose hash is
 smallest; equal strings have equal anchors at equal places. Consecutive strings that
 share an anchor travel as one stretch, so a document sends about one row for 40 bytes.
 
-1. Anchors that occur once in the corpus cannot belong to a repeated string and go.
-2. Of equal stretches, the first in corpus order stays and the others are copies whole.
-3. First stretches that share an anchor but differ, as at the edge of a copied
-   passage, are compared string by string.
+1. Stretches meet by anchor. Of equal ones, the first in corpus order stays and the
+   others are copies whole. Anchors that occur once are dropped there.
+2. First stretches that share an anchor but differ, as at the edge of a copied
+   passage, meet again with their bytes and are compared string by string.
 
-Keys are counted before they are shuffled, and copies are found by joins that split
-hot keys, so a passage shared by most documents does not meet in one task.
+Both comparisons sort their rows, so a passage that most documents share spills to
+disk instead of filling a task's memory.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from curatio.llm.columns import restored, text_key, whole_row
@@ -118,53 +118,56 @@ def _stretch_rows(length: int):
     return rows
 
 
-def _string_rows(length: int):
-    """Two independent hashes for every string of the stretches listed beside each text."""
+def _open_rows(length: int):
+    """The bytes of the stretches listed beside each text."""
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashers = _Hasher(2, CHUNK), _Hasher(3, CHUNK)
         for batch in batches:
-            for number, (text, open_) in enumerate(zip(batch["data"], batch["open"], strict=True)):
-                spans = np.array([(s["at"], s["n"]) for s in open_.as_py()], np.int64)
-                wanted = np.unique(np.concatenate([np.arange(a, a + n) for a, n in spans]))
-                data = np.frombuffer(text.as_py(), np.uint8)
-                for start in range(0, len(data) - length + 1, CHUNK - length + 1):
-                    here = wanted[(wanted >= start) & (wanted < start + CHUNK - length + 1)] - start
-                    if not len(here):
-                        continue
-                    for hasher in hashers:
-                        hasher.load(data[start : start + CHUNK])
-                    a, b = (_signed(hasher(here, here + length)) for hasher in hashers)
-                    yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(np.full(len(here), number))), pa.array(here + start), a, b], ["id", "at", "a", "b"])
+            lists = batch["open"]
+            owner, spans = np.repeat(np.arange(len(batch)), lists.value_lengths().to_numpy()), lists.flatten()
+            at, n, texts = spans.field("at").to_numpy(), spans.field("n").to_numpy(), batch["data"].to_pylist()
+            data = [texts[o][a : a + m + length - 1] for o, a, m in zip(owner, at, n, strict=True)]
+            yield pa.RecordBatch.from_arrays(
+                [batch["id"].take(pa.array(owner)), spans.field("at"), spans.field("n"), spans.field("anchor"), pa.array(data, pa.binary())],
+                ["id", "at", "n", "anchor", "data"])
 
     return rows
 
 
-def _later(rows: DataFrame, *key: str) -> DataFrame:
-    """Rows whose key also occurs at a smaller (id, at)."""
-    firsts = rows.groupBy(*key).agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("times")).where("times > 1").drop("times")
-    return rows.join(firsts, list(key)).where(~F.struct("id", "at").eqNullSafe(F.col("first")))
+def _later_strings(stretches: DataFrame, length: int) -> DataFrame:
+    """(id, at, n): runs of strings in ``stretches`` (id, at, n, anchor, data) that stand in an earlier one with the same anchor."""
+    string = F.substring("data", F.col("i") + 1, F.lit(length))
+    # Dealt by anchor once: equal strings have equal anchors, and the strings of a stretch stay together.
+    strings = stretches.repartition("anchor").select("*", F.explode(F.sequence(F.lit(0), F.col("n") - 1)).alias("i")).select(
+        "id", "at", "anchor", "i", F.xxhash64(string).alias("a"), F.xxhash64(F.lit(1), string).alias("b"))
+    place = F.rank().over(Window.partitionBy("a", "b", "anchor").orderBy("id", F.col("at") + F.col("i")))
+    later = strings.withColumn("place", place).where("place > 1")
+    runs = later.groupBy("anchor", "id", "at").agg(F.sort_array(F.collect_set("i")).alias("all"))
+    begin = F.filter("all", lambda x, i: (i == 0) | (F.get("all", i - 1) != x - 1))
+    end = F.filter("all", lambda x, i: F.coalesce(F.get("all", i + 1), F.lit(-1)) != x + 1)
+    run = F.explode(F.arrays_zip(begin.alias("begin"), end.alias("end"))).alias("run")
+    return runs.select("id", "at", run).select("id", (F.col("at") + F.col("run.begin")).alias("at"), (F.col("run.end") - F.col("run.begin") + 1).alias("n"))
 
 
 def repeated_strings(texts: DataFrame, length: int) -> DataFrame:
     """(id, at, n): from offset ``at`` on, n consecutive strings of ``length`` bytes stand earlier too.
 
-    ``texts`` has the columns id and data, the text's bytes.
+    ``texts`` has the columns id and data, the text's bytes, and may have more.
     """
     id_type = texts.schema["id"].dataType.simpleString()
-    found = texts.mapInArrow(_stretch_rows(length), f"id {id_type}, at long, n int, anchor long, whole long")
-    common = found.groupBy("anchor").agg(F.count("*").alias("times")).where("times > 1").select("anchor")
+    found = texts.select("id", "data").mapInArrow(_stretch_rows(length), f"id {id_type}, at long, n int, anchor long, whole long")
+    alike = Window.partitionBy("anchor")
+    placed = found.repartition("anchor").withColumn("place", F.rank().over(Window.partitionBy("anchor", "whole").orderBy("id", "at")))
+    shared = placed.withColumn("several", F.min("whole").over(alike) != F.max("whole").over(alike)).where("place > 1 or several")
     path = new_run_dir(texts.sparkSession, "passages")
-    found.join(common, "anchor", "left_semi").write.parquet(path)
+    shared.select("id", "at", "n", F.when(F.col("place") == 1, F.col("anchor")).alias("anchor")).write.parquet(path)
     shared = texts.sparkSession.read.parquet(path)
-    copies = _later(shared, "anchor", "whole").select("id", "at", "n")
-    firsts = shared.groupBy("anchor", "whole").agg(F.min(F.struct("id", "at", "n")).alias("first"))
-    several = firsts.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    open_ = firsts.join(several, "anchor", "left_semi").select(F.col("first.id").alias("open_id"), F.struct("first.at", "first.n").alias("span"))
-    open_ = open_.groupBy("open_id").agg(F.collect_list("span").alias("open"))
-    strings = texts.join(open_, F.col("id").eqNullSafe(F.col("open_id"))).select("id", "data", "open").mapInArrow(
-        _string_rows(length), f"id {id_type}, at long, a long, b long")
-    return copies.unionByName(_later(strings, "a", "b").select("id", "at", F.lit(1).alias("n")))
+    copies = shared.where("anchor is null").select("id", "at", "n")
+    open_ = shared.where("anchor is not null").groupBy(F.col("id").alias("open_id")).agg(F.collect_set(F.struct("at", "n", "anchor")).alias("open"))
+    # All columns go along, so that Spark can use the shuffled texts again where the caller joins them by id.
+    stretches = texts.join(open_, F.col("id").eqNullSafe(F.col("open_id"))).mapInArrow(
+        _open_rows(length), f"id {id_type}, at long, n int, anchor long, data binary")
+    return copies.unionByName(_later_strings(stretches, length))
 
 
 def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", length: int = 100) -> DataFrame:
@@ -180,7 +183,9 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
     """
     columns = [c for c in docs.columns if c.lower() != text_col.lower()]
     data = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    found = repeated_strings(docs.select(text_key(id_col, text_col).alias("id"), data.alias("data")), length)
+    rest = whole_row(docs.select(*[F.col(f"`{c}`") for c in columns]))
+    texts = docs.select(text_key(id_col, text_col).alias("id"), data.alias("data"), rest.alias("doc"))
+    found = repeated_strings(texts, length)
     spans = found.groupBy(F.col("id").alias("found_id")).agg(F.collect_list(F.struct("at", "n")).alias("found"))
 
     @F.pandas_udf("kept binary, n_removed long, n_spans long")
@@ -199,8 +204,6 @@ def remove_repeated_passages(docs: DataFrame, *, id_col: str = "doc_id", text_co
             rows.append((np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), int(gone[:1].sum() + (np.diff(gone.astype(np.int8)) == 1).sum())))
         return pd.DataFrame(rows, columns=["kept", "n_removed", "n_spans"])
 
-    rest = whole_row(docs.select(*[F.col(f"`{c}`") for c in columns]))
-    joined = docs.select(text_key(id_col, text_col).alias("id"), data.alias("data"), rest.alias("doc")).join(
-        spans, F.col("id").eqNullSafe(F.col("found_id")), "left")
+    joined = texts.join(spans, F.col("id").eqNullSafe(F.col("found_id")), "left")
     done = joined.select("doc", F.octet_length("data").cast("long").alias("n_bytes"), cut("data", "found").alias("cut"))
     return restored(done, "doc", columns, "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept")

@@ -51,6 +51,17 @@ def test_passages_match_brute_force(spark, texts):
     assert sum(r.n_removed for r in got.values()) > 0
 
 
+def test_edges_of_copied_passages_come_as_runs(spark):
+    chance = random.Random(4)
+    make = lambda n: bytes(chance.randrange(97, 123) for _ in range(n))
+    shared = make(300)
+    rows = [(i, make(200) + bytes([i]) + shared + bytes([i]) + make(200)) for i in range(20)]
+    found = passages.repeated_strings(spark.createDataFrame(rows, "id long, data binary"), 100).collect()
+    assert {r.id for r in found} == set(range(1, 20)) and sum(r.n for r in found) == 19 * 201
+    # 201 strings of every copy stand earlier; a run covers those around one anchor.
+    assert len(found) < 19 * 20
+
+
 def test_benchmark_windows_match_brute_force(spark, texts):
     items = [(1, " ".join(texts[45][1].split()[6:30])), (2, "one"), (3, None), (4, "..."), (None, texts[5][1]), (1, texts[6][1])]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
