@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import io
 import os
+import re
 import tempfile
+import tracemalloc
 import zipfile
 
 import numpy as np
@@ -16,7 +18,7 @@ from curatio import schemas
 from curatio.plans import crosswalk, literature, models, sheet
 from curatio.sources.csv import read_csv_table, read_search_exports
 from curatio.sources.tables import read_table
-from curatio.sources.workbook import read_workbook_sheet
+from curatio.sources.workbook import read_workbook_sheet, sheet_rows
 from curatio.streaming import jobs
 from curatio.streaming.tables import versions
 
@@ -222,6 +224,32 @@ def test_workbook_reader_takes_named_sheet_with_row_numbers(spark):
     ]
 
 
+def test_workbook_reader_builds_no_tree_of_the_sheets():
+    content = _ods([["a", "b"]] * 20_000, "long")
+    for sheet, n in (("absent", 0), ("long", 20_000)):
+        tracemalloc.start()
+        assert sum(1 for _ in sheet_rows(content, sheet)) == n
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert peak < 2_000_000
+
+
+def test_workbook_reader_leaves_out_comments_on_cells():
+    # Made-up cells: one with a comment and two paragraphs, one repeated, one empty.
+    cells = (
+        '<table:table-cell office:value-type="string"><office:annotation><text:p>no</text:p></office:annotation>'
+        "<text:p>a<text:span>b</text:span>c</text:p><text:p>d</text:p></table:table-cell>"
+        '<table:table-cell table:number-columns-repeated="2"/>'
+        '<table:table-cell office:value-type="float" office:value="1.5" table:number-columns-repeated="2"><text:p>1,5</text:p></table:table-cell><table:table-cell/>'
+    )
+    with zipfile.ZipFile(io.BytesIO(_ods([["x"]], "s"))) as z:
+        before, after = re.split(r"<table:table-cell[^>]*><text:p>x</text:p></table:table-cell>", z.read("content.xml").decode())
+    book = io.BytesIO()
+    with zipfile.ZipFile(book, "w") as z:
+        z.writestr("content.xml", before + cells + after)
+    assert list(sheet_rows(book.getvalue(), "s")) == [["abc\nd", None, None, "1.5", "1.5"]]
+
+
 def test_workbook_reader_takes_whole_floats_into_integer_columns(spark):
     folder = tempfile.mkdtemp(prefix="curatio-ods-")
     # Made-up rows: spreadsheets store numbers as floats, so integer cells arrive as "3.0".
