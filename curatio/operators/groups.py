@@ -16,6 +16,21 @@ from pyspark.sql import functions as F
 from curatio.functions.text import all_present
 
 
+#: Keys that one task groups or sorts, where nearly every row has its own key.
+KEYS_PER_TASK = 100_000
+
+
+def dealt_by_key(key: str, *dfs: DataFrame) -> list[DataFrame]:
+    """The present ``key`` cells of each of ``dfs``, dealt alike to as many partitions as the longest of them needs.
+
+    Long keys that share most of their text shrink so much in a shuffle that partitions
+    merged by their bytes would hold millions of keys in one task's memory.
+    """
+    keys = [df.select(key).where(F.col(key).isNotNull()) for df in dfs]
+    parts = max(df.count() for df in keys) // KEYS_PER_TASK + 1
+    return [df.repartition(parts, key) for df in keys]
+
+
 def unique_each(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """(column_name, value, n) for every non-null value held by more than one row, per column."""
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curatio.functions.text import to_int, verdict_value, word_tokens
-from curatio.operators import graph, joins
+from curatio.operators import graph, groups, joins
 from curatio.operators.graph import connected_components
 from curatio.operators.sequences import missing_ranges, missing_values
 from curatio.operators.similarity import jaccard_pairs
@@ -125,3 +125,12 @@ def test_stacked_tables_keep_their_names_and_repeats(spark):
     got = joins.stack({"a": a, "b": b, "none": a.limit(0)}, "source")
     assert got.columns == ["source", "n", "only_a", "only_b"]
     assert sorted(map(tuple, got.collect())) == [("a", 1, "x", None), ("a", 1, "x", None), ("b", 2, None, True)]
+
+
+def test_keys_are_dealt_to_tasks_by_their_number(spark, monkeypatch):
+    """Long keys that differ in a few characters only are nearly nothing in a shuffle, but not in a task's memory."""
+    monkeypatch.setattr(groups, "KEYS_PER_TASK", 100, raising=False)
+    keys = spark.range(2000).select(F.concat(F.lit("https://example.org/measurements/2020/entry"), F.col("id")).alias("id"))
+    for found in (joins.deleted_keys(keys, keys.limit(1), "id"), joins.cardinality_violations(keys.union(keys), keys, "id").select("id")):
+        held = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(held) >= 1999 and max(held) < 200
