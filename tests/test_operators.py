@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from curatio.functions.text import to_int, verdict_value, word_tokens
-from curatio.operators import graph, groups, joins
+from curatio.operators import graph, groups, joins, similarity
 from curatio.operators.graph import connected_components
 from curatio.operators.sequences import missing_ranges, missing_values
 from curatio.operators.similarity import jaccard_pairs
@@ -51,6 +51,17 @@ def test_jaccard_pairs_equals_brute_force(spark, threshold):
         assert got[k] == pytest.approx(v)
 
 
+def test_sets_of_common_tokens_meet_once_in_blocks(spark, monkeypatch):
+    """All sets draw on the same few tokens, some of them beyond the ones that are kept as bits."""
+    monkeypatch.setattr(similarity, "BLOCK_SETS", 7)
+    monkeypatch.setattr(similarity, "WORDS", 1)
+    rng = random.Random(3)
+    sets = {f"p{i:03d}": set(rng.sample([f"w{j}" for j in range(70)], 60)) for i in range(80)}
+    df = spark.createDataFrame([(k, sorted(v)) for k, v in sets.items()], "id string, toks array<string>")
+    got = [(r.id_a, r.id_b, round(r.similarity, 9)) for r in jaccard_pairs(df, "id", "toks", 0.8).collect()]
+    assert sorted(got) == sorted((*pair, round(v, 9)) for pair, v in _brute_jaccard(sets, 0.8).items())
+
+
 def _brute_components(nodes, edges):
     parent = {n: n for n in nodes}
 
