@@ -62,7 +62,8 @@ def excused_keys(exemptions: DataFrame, raw: DataFrame) -> DataFrame:
         return exemptions.where(F.col("kind") == kind).dropna(subset=list(cells)).select(F.lit(rule).alias("rule"), F.concat_ws("|", *cells).alias("key"))
 
     codes = exemptions.where("kind = 'reference'").select(F.col("id").alias("reference"))
-    rows = raw.join(codes, "reference", "left_semi").select(F.lit("marked_without_id").alias("rule"), F.col("src_row").cast("string").alias("key"))
+    # One publication may hold a large share of the sheet, so only the rows that break the rule are compared.
+    rows = sheet.marked_without_id(raw).join(codes, "reference", "left_semi").select(F.lit("marked_without_id").alias("rule"), F.col("src_row").cast("string").alias("key"))
     listed = of("reentry", "reentry", "id").unionByName(of("page_column", "table_numbering", *PAGE_COLUMN)).unionByName(of("part", "missing_page", "part"))
     return listed.unionByName(rows).distinct()
 
@@ -74,9 +75,13 @@ def marked(violations: DataFrame, keys: DataFrame) -> DataFrame:
         about = {"reentry": "id"}
     elif "src_row" not in violations.columns:
         about = {}
-    key = F.coalesce(*[F.when(F.col("rule") == rule, F.expr(cell)) for rule, cell in about.items()], F.lit(None).cast("string"))
-    found = violations.withColumn("key", key).join(keys.withColumn("_listed", F.lit(True)), ["rule", "key"], "left")
-    return found.select(*violations.columns, F.col("_listed").isNotNull().alias("excused"))
+    # Each rule is compared with its own keys. Rules without keys skip the join, where they would all meet in one task.
+    out = violations.where(~F.col("rule").isin(*about)).withColumn("excused", F.lit(False)) if about else violations.withColumn("excused", F.lit(False))
+    for rule, cell in about.items():
+        listed = keys.where(F.col("rule") == rule).select("key", F.lit(True).alias("_listed"))
+        found = violations.where(F.col("rule") == rule).withColumn("key", F.expr(cell)).join(listed, "key", "left")
+        out = out.unionByName(found.select(*violations.columns, F.col("_listed").isNotNull().alias("excused")))
+    return out
 
 
 # --- jobs ------------------------------------------------------------------------

@@ -9,6 +9,7 @@ import pytest
 from curatio import schemas
 from curatio.operators.rules import GateFailed
 from curatio.plans import run
+from curatio.plans.exemptions import excused_keys
 
 
 def _tables(spark, sheet_rows, baseline_ids=()):
@@ -48,6 +49,13 @@ def test_each_kind_excuses_only_its_own_rule(spark, tmp_path):
     assert os.path.exists(tmp_path / "all" / "missing_table_codes") and os.path.exists(tmp_path / "all" / "missing_table_comments")
 
 
+def test_an_exempt_publication_lists_only_rows_that_break_the_rule(spark):
+    rows = [_row(i, "1") for i in range(20)] + [_row(20, "1", entry_nr="error", id=None), _row(21, "1", entry_nr="error"), _row(22, "1", id=None)]
+    (raw, *_), table = _tables(spark, rows)
+    keys = excused_keys(table("exemptions", [{"kind": "reference", "id": "90AAA"}]), raw)
+    assert [tuple(k) for k in keys.collect()] == [("marked_without_id", "20")]
+
+
 def test_a_run_without_exemptions_can_fail_after_writing_what_it_found(spark, tmp_path):
     tables, _ = _tables(spark, [_row(1, "1", "2")], ["i1"])
     with pytest.raises(GateFailed):
