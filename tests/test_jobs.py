@@ -18,7 +18,7 @@ from curatio import schemas
 from curatio.plans import crosswalk, literature, models, sheet
 from curatio.sources.csv import read_csv_table, read_search_exports
 from curatio.sources.tables import read_table
-from curatio.sources.workbook import read_workbook_sheet, sheet_rows
+from curatio.sources.workbook import read_workbook_sheet, read_workbook_sheets, sheet_rows, typed_sheet
 from curatio.streaming import jobs
 from curatio.streaming.tables import versions
 
@@ -224,6 +224,18 @@ def test_workbook_reader_takes_named_sheet_with_row_numbers(spark):
     ]
 
 
+def test_workbook_reader_takes_several_sheets_in_one_pass(spark, tmp_path):
+    # Made-up workbooks, one per sheet, and a sheet that is not asked for.
+    books = {"codes": [["page", "table_code"], ["3", "T1"], ["4", None]], "notes": [["comment", "page"], ["see p. 3", "5"]], "other": [["page"], ["9"]]}
+    for name, rows in books.items():
+        (tmp_path / f"{name}.ods").write_bytes(_ods(rows, name))
+    sheets = {"codes": schemas.MANUAL_CODES, "notes": schemas.COMMENTS}
+    read = read_workbook_sheets(spark, str(tmp_path), sheets)
+    assert sorted((r.sheet_name, r.row_number, r.page) for r in read.collect()) == [("codes", 2, "3"), ("codes", 3, "4"), ("notes", 2, "5")]
+    assert sorted((r.page, r.table_code) for r in typed_sheet(read, "codes", schemas.MANUAL_CODES).collect()) == [(3, "T1"), (4, None)]
+    assert [(r.page, r.comment) for r in typed_sheet(read, "notes", schemas.COMMENTS).collect()] == [(5, "see p. 3")]
+
+
 def test_workbook_reader_builds_no_tree_of_the_sheets():
     content = _ods([["a", "b"]] * 20_000, "long")
     for sheet, n in (("absent", 0), ("long", 20_000)):
